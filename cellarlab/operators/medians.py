@@ -12,19 +12,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_median(df: DataFrame, by: list[str], value: str, alias: str = "median") -> DataFrame:
-    """Median of non-null ``value`` per ``by`` group (mean of the two middle values when even)."""
+def values_at_ranks(df: DataFrame, by: list[str], value: str, ranks: list) -> DataFrame:
+    """Order statistics per group: for each ``rank(n)`` the value at that 1-based rank.
+
+    ``ranks`` are functions of the group's non-null count ``n`` (a Column).  Output
+    columns are ``by``, ``_n`` and ``_r0``, ``_r1``, ... in the order of ``ranks``.
+    """
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_c"))
     part = Window.partitionBy(*by) if by else Window.partitionBy()
     run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(*by, value, F.sum("_c").over(run).alias("_cum"), F.sum("_c").over(part).alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    out = ranked.groupBy(*by).agg(
-        F.min(F.when(F.col("_cum") >= lo, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi, F.col(value))).alias("_hi"),
-    )
-    return out.select(*by, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(alias))
+    n = F.col("_n")
+    return ranked.groupBy(*by).agg(
+        F.first("_n").alias("_n"),
+        *[F.min(F.when(F.col("_cum") >= r(n), F.col(value))).alias(f"_r{i}") for i, r in enumerate(ranks)])
+
+
+def group_median(df: DataFrame, by: list[str], value: str, alias: str = "median") -> DataFrame:
+    """Median of non-null ``value`` per ``by`` group (mean of the two middle values when even)."""
+    out = values_at_ranks(df, by, value, [lambda n: F.floor((n + 1) / 2), lambda n: F.floor(n / 2) + 1])
+    return out.select(*by, ((F.col("_r0") + F.col("_r1")) / 2).cast("double").alias(alias))
 
 
 def median_of_counts(counts: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def global_row_number(df: DataFrame, order: list[str], alias: str = "position", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in the total order ``order`` (which must be unique).
@@ -15,6 +17,7 @@ def global_row_number(df: DataFrame, order: list[str], alias: str = "position",
     which come from a count per range (one small row per partition).
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     sizes = tagged.groupBy("_range").agg(F.count("*").alias("_size"))

@@ -20,9 +20,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that must cut lineage or keep streaming state write below it.  It is read
     from the session; the caller (a test or a launcher) sets it when it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(root)
     return root.removeprefix("file:")
 
 
