@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,10 +85,6 @@ def disputed_labels(spark: SparkSession, base: str, min_spread: int = 3) -> Data
                       F.transform("_g", lambda x: x["taster_id"]).alias("tasters"))
 
 
-def _nfc(s):
-    return None if s is None else unicodedata.normalize("NFC", s)
-
-
 def tasting_note_terms(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
     """Top terms per grade by the number of notes containing them.
 
@@ -101,7 +96,9 @@ def tasting_note_terms(spark: SparkSession, base: str, top: int = 20) -> DataFra
 
     @pandas_udf(T.StringType())
     def nfc(s):
-        return s.map(_nfc)
+        # Defined inline so the executors need nothing but the standard library.
+        import unicodedata as ud
+        return s.map(lambda x: None if x is None else ud.normalize("NFC", x))
 
     use_utc(spark)
     g = valid_grades(Tables(spark, base).tastings).where(F.col("notes").isNotNull())

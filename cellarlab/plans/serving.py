@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.analytes import ANALYTES
-from ..functions.payload import instance_columns, parsed_body
+from ..functions.payload import checked_instances, exploded_instances, with_parsed_body
 from ..functions.timeparts import hour_start, seconds_between, week_start
 from ..operators.dedupe import once_per_key
 from ..operators.intervals import join_containing_interval
@@ -38,19 +38,15 @@ def request_instances(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     ``body:unparseable``.  ``carry`` names request columns to keep on each row.
     Input requests must already be distinct by request_id.
     """
-    p = requests.select("request_id", *carry, parsed_body(F.col("content_type"), F.col("payload")).alias("_b"))
-    bad = F.col("_b.body_format").isNull()
-    insts = F.when(bad, F.array(F.lit(None).cast("array<struct<k:string,v:string>>"))).otherwise(F.col("_b.instances"))
-    e = p.select("request_id", *carry, bad.alias("_bad"), F.posexplode(insts).alias("_pos", "_entries"))
-    idx = F.when(~F.col("_bad"), F.col("_pos")).cast("int").alias("instance_index")
-    return e.select("request_id", *carry, idx, *instance_columns(F.col("_entries"), F.col("_bad")))
+    keep = ["request_id", *carry]
+    return checked_instances(exploded_instances(with_parsed_body(requests, keep), keep), [*keep, "instance_index"])
 
 
 def payload_formats(requests: DataFrame) -> DataFrame:
-    p = requests.select("request_id", "client_id", "endpoint", "received_at",
-                        parsed_body(F.col("content_type"), F.col("payload")).alias("_b"))
-    return p.select("request_id", "client_id", "endpoint", "received_at", F.col("_b.body_format").alias("body_format"),
-                    F.when(F.col("_b.body_format").isNotNull(), F.size("_b.instances")).cast("int").alias("n_instances"))
+    keep = ["request_id", "client_id", "endpoint", "received_at"]
+    p = with_parsed_body(requests, keep)
+    return p.select(*keep, "body_format",
+                    F.when(F.col("body_format").isNotNull(), F.size("instances")).cast("int").alias("n_instances"))
 
 
 def _requests(spark: SparkSession, base: str) -> DataFrame:
