@@ -206,3 +206,40 @@ def nearest_similar_wines(spark: SparkSession, base: str, n: int = 5) -> DataFra
     refs = z.select("sample_id", "color", *ANALYTES, F.col("quality").cast("double"))
     queries = standardized(lab.unlabelled, stats, ["sample_id", "color"])
     return nearest_neighbors(queries, refs, n)
+
+
+def _sign_cell(planes: np.ndarray) -> F.Column:
+    """Bit ``i`` of the cell is set when a row lies on the positive side of hyperplane ``i``."""
+    cell = F.lit(0)
+    for i, p in enumerate(planes):
+        side = sum((F.col(f) * F.lit(float(w)) for f, w in zip(ANALYTES, p)), F.lit(0.0))
+        cell = cell + F.when(side > 0, F.lit(1 << i)).otherwise(F.lit(0))
+    return cell
+
+
+def approx_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, planes: int = 4, radius: int = 2,
+                     seed: int = 17, block_rows: int = 20_000) -> DataFrame:
+    """Approximate ``n`` nearest reference rows of the same color, with exact distances.
+
+    Random hyperplanes through the origin of the standardized space split every color
+    into ``2**planes`` cells.  A reference row lives in one cell; a query probes every
+    cell at most ``radius`` sign flips from its own, so with the defaults it is compared
+    with about 11/16 of its color.  Inside the probed cells the search is the
+    exact blocked one, so hot cells are still split into bounded blocks.
+    """
+    w = np.random.default_rng(seed).normal(size=(planes, len(ANALYTES)))
+    q = queries.withColumn("cell", _sign_cell(w))
+    flips = [m for m in range(1 << planes) if bin(m).count("1") <= radius]
+    probes = F.array(*[F.col("cell").bitwiseXOR(F.lit(m)) for m in flips])
+    q = q.withColumn("cell", F.explode(probes))
+    r = refs.withColumn("cell", _sign_cell(w))
+    key = F.concat_ws("#", F.col("color"), F.col("cell").cast("string"))
+    return nearest_neighbors(q.withColumn("color", key).drop("cell"), r.withColumn("color", key).drop("cell"),
+                             n, block_rows)
+
+
+def approx_similar_wines(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    lab, z, stats = _standardized_examples(spark, base)
+    refs = z.select("sample_id", "color", *ANALYTES, F.col("quality").cast("double"))
+    queries = standardized(lab.unlabelled, stats, ["sample_id", "color"])
+    return approx_neighbors(queries, refs, n)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from cellarlab.functions.analytes import ANALYTES
-from cellarlab.plans.styles import kmeans_styles, nearest_neighbors, principal_components
+from cellarlab.plans.styles import approx_neighbors, kmeans_styles, nearest_neighbors, principal_components
 
 
 def _points(spark, rng, n, start=0, colors=("red", "white"), quality=False):
@@ -82,3 +82,26 @@ def test_principal_components_match_numpy(spark):
         assert [t[1] for t in mine] == ANALYTES
         assert np.allclose([t[2] for t in mine], v, atol=1e-8)
         assert abs(mine[0][3] - vals[order[comp]] / vals.sum()) < 1e-9
+
+
+def test_approx_neighbors_exact_distances_and_recall(spark):
+    rng = np.random.default_rng(23)
+    refs, ref_rows = _points(spark, rng, 400, start=10_000, quality=True)
+    queries, q_rows = _points(spark, rng, 80)
+    by_id = {r[0]: r for r in ref_rows}
+    got = approx_neighbors(queries, refs, n=5, block_rows=50).collect()
+    exact = {(r["sample_id"], r["neighbor_id"]) for r in nearest_neighbors(queries, refs, n=5).collect()}
+    per_sample = {}
+    for r in got:
+        ref = by_id[r["neighbor_id"]]
+        q = q_rows[r["sample_id"]]
+        assert ref[1] == q[1]
+        d = float(np.sqrt(sum((a - b) ** 2 for a, b in zip(q[2:], ref[2:2 + len(ANALYTES)]))))
+        assert abs(r["distance"] - d) < 1e-9 and r["neighbor_quality"] == ref[-1]
+        per_sample.setdefault(r["sample_id"], []).append((r["rank"], r["distance"], r["neighbor_id"]))
+    for rows in per_sample.values():
+        rows.sort()
+        assert [t[0] for t in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
+        assert [(t[1], t[2]) for t in rows] == sorted((t[1], t[2]) for t in rows)
+    found = {(r["sample_id"], r["neighbor_id"]) for r in got}
+    assert len(found & exact) / len(exact) >= 0.9
