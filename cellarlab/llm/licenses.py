@@ -65,7 +65,7 @@ def match_statements(passages: DataFrame, statements: DataFrame, threshold: floa
 
 
 def _folder(path: Column) -> Column:
-    return F.regexp_replace(F.concat(F.lit("/"), path), r"^/|/[^/]*$", "")
+    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
 def scan_licenses(files: DataFrame, statements: DataFrame | None = None, threshold: float = SIMILARITY) -> DataFrame:
