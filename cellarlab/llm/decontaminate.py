@@ -20,9 +20,9 @@ def _shingle(tokens: Column, at: Column, size: int) -> Column:
     return F.xxhash64(*[F.get(tokens, at + i) for i in range(size)])
 
 
-def _shingles(tokens: str, size: int) -> Column:
-    """The shingle that starts at each word; the last ones are shorter and match nothing real."""
-    return F.transform(tokens, lambda _, at: _shingle(F.col(tokens), at, size))
+def _runs(tokens: Column, size: int) -> Column:
+    """The ``size`` words from each position on, as a struct; the last ones lack some."""
+    return F.arrays_zip(*[F.slice(tokens, F.lit(i + 1), F.greatest(F.size(tokens) - i, F.lit(0))) for i in range(size)])
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -64,7 +64,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     known = shingles.select("shingle").distinct()
     places = None
     for n in sizes:
-        found = (tokens.where(F.size("w") >= n).select("doc_id", F.posexplode(_shingles("w", n)).alias("position", "shingle"))
+        found = (tokens.where(F.size("w") >= n).select("doc_id", F.posexplode(_runs(F.col("w"), n)).alias("position", "run"))
+                 .select("doc_id", "position", F.xxhash64(*[F.col("run")[str(i)] for i in range(n)]).alias("shingle"))
                  .join(known, "shingle", "left_semi"))
         places = found if places is None else places.unionByName(found)
     if places is None:
