@@ -8,8 +8,9 @@ characters, than others. A text is as toxic as its worst window.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ WORD = re.compile(r"[^\W_]+")
 WINDOW, STRIDE = 64, 32
 HIDDEN = 8
 INPUTS = 3
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 3_000
 TOXIC = 0.7
 KNOWN_WORDS = 1_000_000
 
@@ -38,17 +39,21 @@ class Evidence:
     """Log odds, shrunk towards none, that a text with a word or a run of characters is toxic."""
 
     def __init__(self, texts: list[list[str]], toxic: np.ndarray, shrink: float = 2.0):
-        seen = [[Counter(), Counter()], [Counter(), Counter()]]
-        for words, label in zip(texts, toxic.tolist(), strict=True):
-            distinct = set(words)
-            seen[0][label].update(distinct)
-            seen[1][label].update(set().union(*map(_runs, distinct)))
         share = max(1, toxic.sum()) / max(1, len(toxic))
-        self.words, self.runs = ({
-            x: float(np.log((n + shrink * share) / (bad[x] + good[x] + shrink) / share))
-            for x, n in bad.items() if n >= 2 and n > 1.5 * share * (n + good[x])} for good, bad in seen)
+        self.words, self.runs = (self._odds(texts, toxic, parts, share, shrink) for parts in (set, lambda w: set().union(*map(_runs, set(w)))))
         self.forget()
 
+    @staticmethod
+    def _odds(texts: list[list[str]], toxic: np.ndarray, parts: Callable, share: float, shrink: float) -> dict[str, float]:
+        """For what at least two toxic texts have; only that is counted in the other texts."""
+        bad, good = Counter(), Counter()
+        for i in np.flatnonzero(toxic):
+            bad.update(parts(texts[i]))
+        bad = {x: n for x, n in bad.items() if n >= 2}
+        for i in np.flatnonzero(toxic == 0):
+            good.update(bad.keys() & parts(texts[i]))
+        return {x: float(np.log((n + shrink * share) / (n + good[x] + shrink) / share)) for x, n in bad.items() if n > 1.5 * share * (n + good[x])}
+
     def forget(self) -> None:
         """Drop the inputs of the words met so far."""
         self.rows: dict[str, int] = {}
@@ -152,13 +157,16 @@ class Network:
             grad |= {f"w{d}": w, f"u{d}": u, f"c{d}": c}
         return grad
 
-    def score(self, inputs: list[np.ndarray], portion: int = 2048) -> tuple[np.ndarray, np.ndarray]:
-        """The logit of each text's worst window, and that window's number among all of them."""
-        x, real, text = cut_windows(inputs)
+    def worst(self, x: np.ndarray, real: np.ndarray, text: np.ndarray, portion: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+        """The logit of each text's worst window, and that window's number."""
         logits = np.concatenate([self.logits(x[:, i:i + portion], real[:, i:i + portion]) for i in range(0, len(text), portion)])
-        order = np.lexsort((-logits, text))
-        worst = order[np.searchsorted(text[order], np.arange(len(inputs)))]
-        return logits[worst], worst
+        return _highest(logits, text, logits)
+
+
+def _highest(values: np.ndarray, text: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((-values, text))
+    found = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
+    return of[found], found
 
 
 def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, passes: int = 4, rate: float = 0.01) -> tuple[Network, Evidence]:
@@ -168,7 +176,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, passes: int = 4,
     that it learns how far to trust evidence on unseen texts. In each round it learns from the window
     that it holds the worst of each text.
     """
-    words = [WORD.findall(x.lower()) for x in texts]
+    words = [[sys.intern(w) for w in WORD.findall(x.lower())] for x in texts]
     if not texts:
         return Network(), Evidence(words, toxic)
     half, inputs = np.arange(len(texts)) % 2, [np.zeros((0, INPUTS), np.float32)] * len(texts)
@@ -180,11 +188,11 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, passes: int = 4,
     mean = {k: np.zeros_like(v) for k, v in network.p.items()}
     square = {k: np.zeros_like(v) for k, v in network.p.items()}
     x, real, text = cut_windows(inputs)
-    heavy = np.lexsort((-x.sum(axis=(0, 2)), text))
-    worst = heavy[np.searchsorted(text[heavy], np.arange(len(texts)))]
+    evident = x.sum(axis=(0, 2))
+    worst = _highest(evident, text, evident)[1]
     for turn in range(rounds):
         if turn:
-            worst = network.score(inputs)[1]
+            worst = network.worst(x, real, text)[1]
         for _ in range(passes * max(1, 2000 // len(texts))):
             for part in np.array_split(random.permutation(len(texts)), -(-len(texts) // 64)):
                 step += 1
@@ -196,7 +204,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, passes: int = 4,
 
 
 def _scores(network: Network, evidence: Evidence, texts: Iterable[str | None]) -> np.ndarray:
-    logits, _ = network.score([evidence.of(WORD.findall((x or "").lower())) for x in texts])
+    logits, _ = network.worst(*cut_windows([evidence.of(WORD.findall((x or "").lower())) for x in texts]))
     return _sigmoid(logits.astype(np.float64))
 
 
