@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarlab.llm.common import ship_package
 
 SPACE = "▁"
-KNOWN_WORDS = 1_000_000
-KNOWN_PAIRS = 1_500_000
+KNOWN_WORDS = 400_000
+KNOWN_PAIRS = 500_000
 BATCH_CHARACTERS = 400_000
 RUNS = re.compile(r" *[^ ]+| +")
 

@@ -28,7 +28,7 @@ from cellarlab.llm.common import shared_folder, ship_package, staged
 MAGIC = b"TOKENS8\0"
 END_ID = 2
 BLOCK_IDS = 2_000_000
-KNOWN_CHUNKS = 1_000_000
+KNOWN_CHUNKS = 400_000
 #: Ids in a word, by selector; each takes 60 // count bits.
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 15])
 #: A space between other white space and more of it or the end: splitting there would part one run.

@@ -26,7 +26,7 @@ HIDDEN = 8
 INPUTS = 3
 TRAINING_ROWS = 3_000
 TOXIC = 0.7
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 
 def _runs(word: str) -> set[str]:
