@@ -1,7 +1,9 @@
 """Exact medians that never hold a whole group's rows in one task.
 
 Values are first counted per ``(group, value)`` (a partially aggregated shuffle), so
-only distinct values travel; the median ranks are then found by a running sum.
+only distinct values travel. Approximate quantiles cut each group into ranges, a running
+sum within each range counts from the total of the ranges below, and so ranks are exact
+although no task sorts more than about a hundredth of a group.
 For small value domains (panel grades) the counts fit in one array per group and
 the median is read with higher-order functions.
 """
@@ -12,16 +14,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+RANGES = 100
+
+
+def ranked_values(df: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Each distinct non-null value of each group with its count ``_c``, the count ``_cum`` of
+    values up to it and the group's count ``_n``. Groups with a null key are one group."""
+    present = df.where(F.col(value).isNotNull())
+    counts = present.groupBy(*by, value).agg(F.count("*").alias("_c"))
+    cuts = present.groupBy(*[F.col(b).alias(f"_by_{b}") for b in by]).agg(
+        F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 10_000).alias("_cuts"), F.count("*").alias("_n"))
+    same = F.lit(True)
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"_by_{b}"))
+    placed = counts.join(cuts, same).withColumn("_range", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).select(
+        *by, value, "_c", "_n", "_range")
+    totals = placed.groupBy(*[F.col(b).alias(f"_by_{b}") for b in by], F.col("_range").alias("_at")).agg(F.sum("_c").alias("_in"))
+    below = totals.withColumn("_below", F.sum("_in").over(
+        Window.partitionBy(*[f"_by_{b}" for b in by]).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_in"))
+    within = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = placed.withColumn("_run", F.sum("_c").over(within))
+    return running.join(below, same & (F.col("_range") == F.col("_at"))).select(
+        *by, value, "_c", (F.col("_below") + F.col("_run")).alias("_cum"), "_n")
+
+
 def values_at_ranks(df: DataFrame, by: list[str], value: str, ranks: list) -> DataFrame:
     """Order statistics per group: for each ``rank(n)`` the value at that 1-based rank.
 
     ``ranks`` are functions of the group's non-null count ``n`` (a Column).  Output
     columns are ``by``, ``_n`` and ``_r0``, ``_r1``, ... in the order of ``ranks``.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_c"))
-    part = Window.partitionBy(*by) if by else Window.partitionBy()
-    run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(*by, value, F.sum("_c").over(run).alias("_cum"), F.sum("_c").over(part).alias("_n"))
+    ranked = ranked_values(df, by, value)
     n = F.col("_n")
     return ranked.groupBy(*by).agg(
         F.first("_n").alias("_n"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.analytes import ANALYTES
 from ..functions.hashing import hash_fold, hash_unit
-from ..operators.medians import group_median
+from ..operators.medians import group_median, ranked_values
 from ..session import use_utc
 from ..sources.tables import Tables
 from .lab import complete_features, curated_readings, feature_table, registry_from_deliveries
@@ -122,11 +122,9 @@ def feature_correlations(spark: SparkSession, base: str) -> DataFrame:
 def average_ranks(df: DataFrame, by: list[str], value: str, alias: str) -> DataFrame:
     """Rows of ``df`` with the average rank of ``value`` within ``by`` (ties share their mean rank).
 
-    Ranks come from counts of distinct values, so the window sorts distinct values only.
+    Ranks come from counts of distinct values, and no task sorts a whole group.
     """
-    counts = df.groupBy(*by, value).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    r = counts.select(*by, value, (F.coalesce(F.sum("_c").over(w), F.lit(0)) + (F.col("_c") + 1) / 2).alias(alias))
+    r = ranked_values(df, by, value).select(*by, value, (F.col("_cum") - (F.col("_c") - 1) / 2).alias(alias))
     return df.join(r, by + [value], "inner")
 
 

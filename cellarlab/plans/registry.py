@@ -30,8 +30,7 @@ def intervals_from_events(events: DataFrame) -> DataFrame:
     exits = events.where(F.col("from_stage").isin(STAGES)).select(
         "model_name", F.col("from_stage").alias("stage"), "version", "event_time", "event_id", F.lit(False).alias("_enter"))
     marks = enters.unionByName(exits)
-    order = ["event_time", "event_id"]
-    later = Window.rowsBetween(1, Window.unboundedFollowing)
+    order = ["event_time", "event_id", "_enter"]  # an event that moves a version within a stage first ends its old interval
     by_stage = Window.partitionBy("model_name", "stage").orderBy(*order)
     by_version = Window.partitionBy("model_name", "stage", "version").orderBy(*order)
     next_enter = F.min(F.when(F.col("_enter"), F.col("event_time"))).over(by_stage.rowsBetween(1, Window.unboundedFollowing))
@@ -40,7 +39,6 @@ def intervals_from_events(events: DataFrame) -> DataFrame:
     valid_to = F.least(F.col("_ne"), F.col("_nx"))
     out = m.select(F.col("event_id").alias("entry_event_id"), "model_name", "stage", "version",
                    F.col("event_time").alias("valid_from"), valid_to.alias("valid_to"))
-    del later
     return out.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
 
 

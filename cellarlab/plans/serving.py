@@ -274,7 +274,8 @@ def score_instances_by_live_version(instances: DataFrame, intervals: DataFrame,
     wide = wide.select("model_name", "version", *[F.col(t).alias(f"_w_{t}") for t in ["intercept", *ANALYTES]])
     j = tagged.join(wide, ["model_name", "version"], "left")
     pred = linear_expr(F.col("_w_intercept"), {f: F.col(f"_w_{f}") for f in ANALYTES})
-    return j.select("request_id", "instance_index", "model_name", "received_at", F.col("version").alias("model_version"),
+    known = F.when(F.col("_w_intercept").isNotNull(), F.col("version"))
+    return j.select("request_id", "instance_index", "model_name", "received_at", known.alias("model_version"),
                     pred.alias("prediction"))
 
 
@@ -302,8 +303,9 @@ def score_python(instances: DataFrame, make_predict_fn: Callable, features: list
     from pyspark.ml.functions import predict_batch_udf
     udf = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size,
                             input_tensor_shapes=[[len(features)]])
-    p = instances.withColumn("probability", udf(F.array(*[F.col(f).cast("double") for f in features])))
-    return p.select("request_id", "instance_index", "probability", (F.col("probability") >= 0.5).cast("int").alias("label"))
+    probability = udf(F.array(*[F.col(f).cast("double") for f in features]))
+    both = F.transform(F.array(probability), lambda p: F.struct(p.alias("probability"), (p >= 0.5).cast("int").alias("label")))
+    return instances.select("request_id", "instance_index", F.inline(both))  # the model stands once in the plan
 
 
 def version_coefficients(spark: SparkSession, lab: Lab) -> DataFrame:
@@ -339,12 +341,13 @@ def version_coefficients(spark: SparkSession, lab: Lab) -> DataFrame:
     return spark.createDataFrame(rows, "model_name string, version int, term string, coefficient double")
 
 
-def score_by_live_version(spark: SparkSession, base: str) -> DataFrame:
+def score_by_live_version(spark: SparkSession, base: str, coefficients: DataFrame | None = None) -> DataFrame:
+    """Valid instances scored by ``coefficients``, or by versions refitted from their source runs."""
     lab = Lab(spark, base)
     inst = request_instances(distinct_requests(lab.tables.score_requests), ("endpoint", "received_at")).where("valid")
     inst = inst.withColumnRenamed("endpoint", "model_name")
     intervals = intervals_from_events(lab.tables.registry_events)
-    return score_instances_by_live_version(inst, intervals, version_coefficients(spark, lab))
+    return score_instances_by_live_version(inst, intervals, coefficients or version_coefficients(spark, lab))
 
 
 CLASSIFIER_ENDPOINT = "good-wine-classifier"
@@ -360,10 +363,11 @@ def good_wine_weights(examples: DataFrame, reg_param: float = 0.0) -> tuple[floa
     return float(m.intercept), [float(x) for x in m.coefficients.toArray()]
 
 
-def score_python_model(spark: SparkSession, base: str) -> DataFrame:
-    """Valid classifier requests scored by a Python logistic model fitted on the labelled wines."""
+def score_python_model(spark: SparkSession, base: str, weights: tuple[float, list[float]] | None = None) -> DataFrame:
+    """Valid classifier requests scored by a Python logistic model with the given intercept and weights,
+    by default those fitted on the labelled wines."""
     lab = Lab(spark, base)
-    b, w = good_wine_weights(lab.examples)
+    b, w = weights or good_wine_weights(lab.examples)
     inst = request_instances(distinct_requests(lab.tables.score_requests), ("endpoint",)).where(
         F.col("valid") & (F.col("endpoint") == CLASSIFIER_ENDPOINT))
     return score_python(inst, logistic_predictor(b, w))

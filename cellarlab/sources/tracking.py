@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .storage import is_folder
 from .tables import SCHEMAS
 
 TRACKING_CONF = "cellarlab.tracking.dir"
@@ -34,7 +35,7 @@ def log_run(spark: SparkSession, root: str, run_name: str, params: dict, metrics
             experiment_id: int = 0, user_name: str = "cellarlab") -> str:
     """Record a finished run with its parameters and final metrics; returns its run_id."""
     run_id = uuid.uuid4().hex
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     _append(spark, [(run_id, experiment_id, run_name, user_name, "FINISHED", now, now, "active", None)], "runs", root)
     _append(spark, [(run_id, str(k), str(v)) for k, v in params.items()], "run_params", root)
     _append(spark, [(run_id, str(k), float(v), 0, now) for k, v in metrics.items() if v is not None],
@@ -47,12 +48,12 @@ def register_version(spark: SparkSession, root: str, model_name: str, run_id: st
     """Append a ``created`` event for the next version of ``model_name`` and store the model."""
     events_path = os.path.join(root, "registry_events")
     version, event_id = 1, 1
-    if os.path.isdir(events_path):
+    if is_folder(spark, events_path):
         last = spark.read.parquet(events_path).agg(
             F.max(F.when(F.col("model_name") == model_name, F.col("version"))).alias("v"),
             F.max("event_id").alias("e")).first()
         version, event_id = (last["v"] or 0) + 1, (last["e"] or 0) + 1
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     model_dir = os.path.join(root, "models", model_name, str(version))
     if coefficients is not None:
         coefficients.write.mode("error").parquet(os.path.join(model_dir, "coefficients"))

@@ -11,23 +11,23 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .storage import children, exists
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
+def versions(spark: SparkSession, root: str) -> list[int]:
     found = []
-    for name in os.listdir(root):
+    for name in children(spark, root):
         m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+        if m and exists(spark, os.path.join(root, name, "_SUCCESS")):
             found.append(int(m.group(1)))
     return sorted(found)
 
 
 def write_next(df: DataFrame, root: str, partition_by: list[str] = ()) -> str:
     """Write ``df`` as the next version under ``root`` and return its folder."""
-    have = versions(root)
+    have = versions(df.sparkSession, root)
     path = os.path.join(root, f"version={(have[-1] + 1) if have else 1:06d}")
     w = df.write.mode("error")
     if partition_by:
@@ -38,7 +38,7 @@ def write_next(df: DataFrame, root: str, partition_by: list[str] = ()) -> str:
 
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The latest complete version, or None when the table has none yet."""
-    have = versions(root)
+    have = versions(spark, root)
     if not have:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
