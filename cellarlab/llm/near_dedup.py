@@ -26,7 +26,7 @@ RECALL = 0.999
 TREES = 16
 LONGEST_PREFIX = 8
 BLOCK = 256
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
