@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: ASCII characters that stand between words.
+BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,4 +62,6 @@ def ascii_lower(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of ``text``: runs of ASCII letters, digits and non-ASCII characters, lower-cased."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")), string.ascii_uppercase + BETWEEN, string.ascii_lowercase + " " * len(BETWEEN))
+    return F.array_remove(F.split(spaced, " "), "")
