@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from ..functions.analytes import ANALYTES
 from ..functions.hashing import hash_fold
 from ..operators import metrics as M
-from ..operators.linear import merge, moments_by, ols
+from ..operators.linear import Moments, merge, moments_by, ols
+from ..operators.medians import values_at_ranks
 from ..operators.ranking import global_row_number
 from ..sources.tracking import log_run, tracking_dir
 from .examples import Lab
-from .models import TERMS, fit_ols, holdout_scores, linear_quality_model, with_is_red
+from .models import TERMS, LinearModel, fit_ols, holdout_scores, linear_quality_model, with_is_red
 
 
 def _holdout(spark: SparkSession, base: str) -> tuple[Lab, DataFrame]:
@@ -31,12 +32,12 @@ def _holdout(spark: SparkSession, base: str) -> tuple[Lab, DataFrame]:
 def holdout_mae_by_color(spark: SparkSession, base: str) -> DataFrame:
     lab = Lab(spark, base)
     ex = lab.examples
-    mean_q = ex.where(F.col("fold") != 0).agg(F.avg("quality")).first()[0]
-    h = M.with_all_slice(holdout_scores(ex))
+    model = linear_quality_model(ex)
+    h = M.with_all_slice(holdout_scores(ex, model))
     return h.groupBy("color").agg(
         F.count("*").alias("n"),
         F.round(F.avg(F.abs(F.col("quality") - F.col("prediction"))), 6).alias("mae"),
-        F.round(F.avg(F.abs(F.col("quality") - F.lit(mean_q))), 6).alias("baseline_mae"))
+        F.round(F.avg(F.abs(F.col("quality") - F.lit(model.mean_label))), 6).alias("baseline_mae"))
 
 
 def regression_metrics_by_slice(spark: SparkSession, base: str) -> DataFrame:
@@ -89,6 +90,55 @@ def calibration_by_decile(spark: SparkSession, base: str, bins: int = 10) -> Dat
         F.min("prediction").alias("min_prediction"), F.max("prediction").alias("max_prediction"))
 
 
+# ---------------------------------------------------------------- single predictions
+
+def explain_predictions(wines: DataFrame, model: LinearModel, train: Moments) -> DataFrame:
+    """A row per wine and term: how far the term moves its prediction from the average training wine's.
+
+    ``train`` has the means of the terms and of ``quality``. Contributions are ranked by size
+    within each row, so nothing is shuffled.
+    """
+    mean = dict(zip(train.names, train.mean.tolist()))
+    parts = []
+    for term, weight in model.weights.items():
+        moved = F.lit(weight) * (F.col(term) - F.lit(mean[term]))
+        parts.append(F.struct((-F.abs(moved)).alias("order"), F.lit(term).alias("term"), F.col(term).alias("value"), moved.alias("contribution")))
+    ranked = with_is_red(wines).select("sample_id", F.posexplode(F.array_sort(F.array(*parts))).alias("at", "part"))
+    return ranked.select("sample_id", "part.term", "part.value", "part.contribution",
+                         (F.col("at") + 1).cast("int").alias("rank"), F.lit(mean["quality"]).alias("base_value"))
+
+
+def explain_quality_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Why each unlabelled wine is predicted better or worse than the average training wine."""
+    lab = Lab(spark, base)
+    train = moments_by(with_is_red(lab.examples).where(F.col("fold") != 0), [*TERMS, "quality"])[()]
+    intercept, weights = ols(train, TERMS, "quality")
+    return explain_predictions(lab.unlabelled, LinearModel(intercept, dict(zip(TERMS, weights)), train.n), train)
+
+
+def prediction_intervals(wines: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Ranges around each ``prediction`` that should hold nine in ten true qualities.
+
+    The width is an order statistic of the color's absolute holdout errors, the one that a new
+    error stays below with that chance; too few errors give no range.
+    """
+    errors = holdout.select("color", F.abs(F.col("prediction") - F.col("quality")).alias("error"))
+    widths = values_at_ranks(errors, ["color"], "error", [lambda n: n + 1 - F.floor((n + 1) / 10)])
+    width = F.col("_r0")
+    return wines.join(F.broadcast(widths), "color", "left").select(  # a row for each of the two colors
+        "sample_id", "color", "prediction", (F.col("prediction") - width).alias("lower"),
+        (F.col("prediction") + width).alias("upper"), F.coalesce("_n", F.lit(0)).cast("long").alias("n_holdout"))
+
+
+def quality_prediction_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted quality of each unlabelled wine with the range that its color's holdout errors allow."""
+    lab = Lab(spark, base)
+    examples = lab.examples
+    model = linear_quality_model(examples)
+    wines = with_is_red(lab.unlabelled).withColumn("prediction", model.expr())
+    return prediction_intervals(wines, holdout_scores(examples, model))
+
+
 # ---------------------------------------------------------------- cross-validation
 
 def _inner_folds(train: DataFrame, k: int, repeats: int, seed0: int = 43) -> DataFrame:

@@ -10,6 +10,7 @@ from ..functions.hashing import hash_fold, hash_unit
 from ..operators.medians import group_median, ranked_values
 from ..session import use_utc
 from ..sources.tables import Tables
+from ..sources.versioned import write_next
 from .lab import complete_features, curated_readings, feature_table, registry_from_deliveries
 from .panel import labels_from_tastings
 
@@ -21,6 +22,11 @@ def examples_from(features: DataFrame, labels: DataFrame, seed: int = 42) -> Dat
                     hash_fold(F.col("sample_id"), 3, seed).alias("fold"))
 
 
+def write_examples(examples: DataFrame, root: str) -> str:
+    """Write labelled examples, in a folder for each fold, as the next version under ``root``."""
+    return write_next(examples, root, ["fold"])
+
+
 def unlabelled_from(features: DataFrame, labels: DataFrame) -> DataFrame:
     return complete_features(features).join(labels.select("sample_id"), "sample_id", "left_anti").select(
         "sample_id", "color", *ANALYTES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.analytes import ANALYTES, canonical_analyte, is_finite, unit_factor
@@ -61,37 +61,69 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["sample_id", "updated_at"])
 
 
+ATTRIBUTES = ["winery_id", "color", "grape_variety", "vintage", "lot_code", "remarks"]
+
+
+def cleaned_attributes(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with colors in lower case, unknown ones null, and zero vintages null."""
+    color = F.lower(F.trim(F.col("color")))
+    return deliveries.withColumns({"color": F.when(color.isin("red", "white"), color),
+                                   "vintage": F.when(F.col("vintage") != 0, F.col("vintage"))})
+
+
+def history_from_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Every state of each sample's registration, from the delivery that brought it to the next change.
+
+    ``changed`` names the attributes that differ from the state before; nulls equal each other
+    only. A sample has few deliveries once copies are gone, so one task can order them.
+    """
+    order = Window.partitionBy("sample_id").orderBy("updated_at")
+    seen = cleaned_attributes(distinct_deliveries(deliveries)).withColumn("before", F.lag(F.struct(*ATTRIBUTES)).over(order))
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(a).eqNullSafe(F.col(f"before.{a}")), F.lit(a)) for a in sorted(ATTRIBUTES)]))
+    none = F.array().cast("array<string>")
+    states = seen.withColumn("changed", F.when(F.col("before").isNull(), none).otherwise(differs)).where(
+        F.col("before").isNull() | (F.size("changed") > 0))
+    return states.select("sample_id", F.col("updated_at").alias("valid_from"),
+                         F.lead("updated_at").over(order).alias("valid_to"), *ATTRIBUTES, "changed")
+
+
 def registry_from_deliveries(deliveries: DataFrame) -> DataFrame:
     """One current row per sample: the newest delivery wins, cleaned of casing and zero vintages."""
-    d = distinct_deliveries(deliveries)
-    keep = ["winery_id", "color", "grape_variety", "vintage", "lot_code", "remarks", "updated_at"]
+    d = cleaned_attributes(distinct_deliveries(deliveries))
     g = d.groupBy("sample_id").agg(
-        F.max_by(F.struct(*keep), F.col("updated_at")).alias("_c"),
+        F.max_by(F.struct(*ATTRIBUTES, "updated_at"), F.col("updated_at")).alias("_c"),
         F.min("received_at").alias("first_received_at"),
         F.count("*").alias("n_deliveries"),
     )
-    color = F.lower(F.trim(F.col("_c.color")))
-    return g.select(
-        "sample_id", F.col("_c.winery_id").alias("winery_id"),
-        F.when(color.isin("red", "white"), color).alias("color"),
-        F.col("_c.grape_variety").alias("grape_variety"),
-        F.when(F.col("_c.vintage") != 0, F.col("_c.vintage")).alias("vintage"),
-        F.col("_c.lot_code").alias("lot_code"), F.col("_c.remarks").alias("remarks"),
-        "first_received_at", F.col("_c.updated_at").alias("updated_at"), "n_deliveries",
-    )
+    return g.select("sample_id", *[F.col(f"_c.{a}").alias(a) for a in ATTRIBUTES],
+                    "first_received_at", F.col("_c.updated_at").alias("updated_at"), "n_deliveries")
+
+
+def add_deliveries(spark: SparkSession, deliveries_root: str, batch: DataFrame) -> DataFrame:
+    """Add a batch to the versioned delivery table, which holds each distinct delivery once, and return it."""
+    current = read_latest(spark, deliveries_root, SCHEMAS["wine_samples"])
+    path = write_next(distinct_deliveries(batch if current is None else current.unionByName(batch)), deliveries_root)
+    return spark.read.schema(SCHEMAS["wine_samples"]).parquet(path)
 
 
 def merge_delivery_batch(spark: SparkSession, deliveries_root: str, batch: DataFrame) -> DataFrame:
     """Merge a delivery batch into the versioned delivery table and return the registry.
 
-    The table holds each distinct delivery once, so applying batches in any order,
-    in any split, or twice yields the same registry; an older delivery never wins
-    over a newer one because the registry always takes the greatest updated_at.
+    Applying batches in any order, in any split, or twice yields the same registry; an
+    older delivery never wins over a newer one because the registry always takes the
+    greatest updated_at.
     """
-    current = read_latest(spark, deliveries_root, SCHEMAS["wine_samples"])
-    merged = distinct_deliveries(batch if current is None else current.unionByName(batch))
-    path = write_next(merged, deliveries_root)
-    return registry_from_deliveries(spark.read.schema(SCHEMAS["wine_samples"]).parquet(path))
+    return registry_from_deliveries(add_deliveries(spark, deliveries_root, batch))
+
+
+def merge_history_batch(spark: SparkSession, deliveries_root: str, history_root: str, batch: DataFrame) -> DataFrame:
+    """Merge a delivery batch and write the history that follows as its next version.
+
+    A late delivery corrects the periods around it, and a batch applied again changes nothing.
+    """
+    path = write_next(history_from_deliveries(add_deliveries(spark, deliveries_root, batch)), history_root)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- features and labels
@@ -110,6 +142,11 @@ def feature_table(curated: DataFrame, registry: DataFrame) -> DataFrame:
         "sample_id", "color", *ANALYTES, "n_readings")
 
 
+def write_feature_table(features: DataFrame, root: str) -> str:
+    """Write features as the next version of the table under ``root`` and return its folder."""
+    return write_next(features, root)
+
+
 def complete_features(features: DataFrame) -> DataFrame:
     """Rows of known color with all eleven analytes present."""
     cond = F.col("color").isin("red", "white")
@@ -146,6 +183,12 @@ def quarantine_lab_readings(spark: SparkSession, base: str) -> DataFrame:
     return rejected_readings(Tables(spark, base).lab_readings)
 
 
+def sample_registry_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every past state of each sample's registration with its validity period."""
+    use_utc(spark)
+    return history_from_deliveries(Tables(spark, base).wine_samples)
+
+
 def upsert_sample_registry(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return _registry(Tables(spark, base))

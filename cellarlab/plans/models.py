@@ -34,6 +34,7 @@ class LinearModel:
     intercept: float
     weights: dict[str, float]
     n_train: int
+    mean_label: float | None = None
 
     def expr(self):
         return linear_expr(self.intercept, self.weights)
@@ -47,7 +48,7 @@ def fit_ols(train: DataFrame, features: list[str] = TERMS, label: str = "quality
     """Least squares (optionally ridge) of ``label`` on an intercept and ``features``."""
     m = moments_by(train, features + [label])[()]
     b, w = ols(m, features, label, ridge, standardize)
-    return LinearModel(b, dict(zip(features, w)), m.n)
+    return LinearModel(b, dict(zip(features, w)), m.n, float(m.mean[m.index(label)]))
 
 
 def linear_quality_model(examples: DataFrame) -> LinearModel:

@@ -3,9 +3,9 @@
 All three jobs work on the eleven analytes standardized with the training statistics
 (folds 1 and 2) of the labelled examples.
 
-* ``kmeans_wine_styles`` clusters with MLlib k-means, then polishes the result with
-  Lloyd steps whose centers travel as literals (``k`` x 11 numbers, bounded by ``k``), so
-  every row ends in the cluster of its nearest center and each center is its members' mean.
+* ``kmeans_wine_styles`` clusters with MLlib k-means, then goes on with Lloyd steps until
+  no row changes cluster. Centers travel as literals (``k`` x 11 numbers), so every row ends
+  in the cluster of its nearest center and each center is its members' mean.
 * ``pca_wine_features`` gathers the 11 x 11 covariance matrix in one distributed
   aggregation and decomposes that small matrix on the driver.
 * ``nearest_similar_wines`` is an exact blocked k-nearest-neighbour search: both sides are
@@ -34,61 +34,48 @@ def _squared_distance(center: list[float]) -> F.Column:
 
 
 def _nearest_center(centers: list[list[float]]) -> F.Column:
-    """Index of the nearest center; ties go to the lower index.
+    """Squared distance ``d`` to the nearest center and its index ``c``; ties go to the lower index.
 
     The minimum of (distance, index) structs is one flat expression, so generated code
     stays small however many centers there are.
     """
-    cands = [F.struct(_squared_distance(c).alias("d"), F.lit(i).alias("c")) for i, c in enumerate(centers)]
-    return F.array_min(F.array(*cands))["c"]
+    return F.array_min(F.array(*[F.struct(_squared_distance(c).alias("d"), F.lit(i).alias("c")) for i, c in enumerate(centers)]))
 
 
-def _member_means(assigned: DataFrame, k: int) -> list[list[float]] | None:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in ANALYTES]).collect()
-    if len(rows) < k:
-        return None
-    by = {r["cluster"]: [r[f] for f in ANALYTES] for r in rows}
-    return [by[i] for i in range(k)]
+def lloyd_centers(points: DataFrame, centers: list[list[float]]) -> list[list[float]]:
+    """Move ``centers`` to the means of their nearest points until no point changes its center.
 
-
-def lloyd_polish(points: DataFrame, assigned: DataFrame, k: int, max_steps: int = 50) -> DataFrame:
-    """Lloyd steps from a given assignment until no row changes cluster.
-
-    ``points`` holds ``sample_id`` and the standardized analytes; ``assigned`` adds
-    ``cluster``.  Each step aggregates k means (a tiny result) and reassigns in one
-    projection, so lineage does not grow with the number of steps.
+    A center without points moves to the point farthest from its own center, so clusters are
+    only empty if there are fewer distinct points than centers. Each step is one aggregation of
+    a row per center. The total squared distance falls at every step; once rounding
+    keeps it from falling, the points still moving are ties.
     """
-    current = assigned
-    for _ in range(max_steps):
-        centers = _member_means(current, k)
-        if centers is None:
-            break
-        nxt = points.withColumn("cluster", _nearest_center(centers)).persist()
-        changed = nxt.join(current.select("sample_id", F.col("cluster").alias("was")), "sample_id") \
-            .where(F.col("cluster") != F.col("was")).limit(1).count()
-        if current is not assigned:
-            current.unpersist()
-        current = nxt
-        if changed == 0:
-            break
-    return current
+    previous, last_cost = None, math.inf
+    while True:
+        was = F.lit(-1) if previous is None else _nearest_center(previous)["c"]
+        found = points.select(*ANALYTES, _nearest_center(centers).alias("near"), was.alias("was")).groupBy("near.c").agg(
+            *[F.avg(f).alias(f) for f in ANALYTES], F.sum("near.d").alias("cost"),
+            F.sum((F.col("near.c") != F.col("was")).cast("long")).alias("moved"),
+            F.max_by(F.struct(*ANALYTES), "near.d").alias("farthest"), F.max("near.d").alias("reach")).collect()
+        means = {r["c"]: [r[f] for f in ANALYTES] for r in found}
+        empty = [i for i in range(len(centers)) if i not in means]
+        spare = sorted((r for r in found if r["reach"] > 0), key=lambda r: -r["reach"])
+        cost = sum(r["cost"] for r in found)
+        if not (empty and spare) and (cost >= last_cost or not any(r["moved"] for r in found)):
+            return centers
+        means |= {i: list(r["farthest"]) for i, r in zip(empty, spare)}
+        previous, last_cost, centers = centers, cost, [means.get(i, c) for i, c in enumerate(centers)]
 
 
 def kmeans_styles(points: DataFrame, k: int = 6, seed: int = 1, max_iter: int = 100) -> DataFrame:
     """``sample_id``, ``cluster`` and Euclidean ``distance`` to the cluster's member mean."""
     points = points.select("sample_id", *ANALYTES).persist()
     vec = VectorAssembler(inputCols=ANALYTES, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec).select("sample_id", *ANALYTES, F.col("cluster").cast("int"))
-    final = lloyd_polish(points, assigned, k)
-    centers = _member_means(final, k)
-    if centers is None:
-        return final.select("sample_id", F.col("cluster").cast("int"), F.lit(None).cast("double").alias("distance"))
-    dist = F.lit(None).cast("double")
-    for i, c in enumerate(centers):
-        dist = F.when(F.col("cluster") == i, F.sqrt(_squared_distance(c))).otherwise(dist)
-    return final.select("sample_id", F.col("cluster").cast("int"), dist.alias("distance"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
+    start = [list(map(float, c)) for c in model.clusterCenters()]
+    centers = lloyd_centers(points, start + start[:1] * (k - len(start)))
+    near = points.select("sample_id", _nearest_center(centers).alias("near"))
+    return near.select("sample_id", F.col("near.c").alias("cluster"), F.sqrt("near.d").alias("distance"))
 
 
 def _standardized_examples(spark: SparkSession, base: str) -> tuple[Lab, DataFrame, dict]:
@@ -177,13 +164,11 @@ def nearest_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, block_row
     qb = {c: max(1, math.ceil(counts.get((c, "q"), 0) / block_rows)) for c in colors}
     rb = {c: max(1, math.ceil(counts.get((c, "r"), 0) / block_rows)) for c in colors}
 
-    def lookup(table: dict, col: str) -> F.Column:
-        expr = F.lit(1)
-        for c, v in table.items():
-            expr = F.when(F.col(col) == F.lit(c), F.lit(v)).otherwise(expr)
-        return expr
+    def lookup(table: dict) -> F.Column:
+        listed = F.create_map(*[F.lit(x) for pair in table.items() if pair[0] is not None for x in pair])
+        return F.coalesce(listed[F.col("color")], F.lit(1)) if len(table) > (None in table) else F.lit(1)
 
-    qn, rn = lookup(qb, "color"), lookup(rb, "color")
+    qn, rn = lookup(qb), lookup(rb)
     q = (queries.withColumn("qblock", F.pmod(F.xxhash64("sample_id"), qn).cast("int"))
          .withColumn("rblock", F.explode(F.sequence(F.lit(0), rn - 1))))
     r = (refs.withColumn("rblock", F.pmod(F.xxhash64("sample_id"), rn).cast("int"))
@@ -208,6 +193,32 @@ def nearest_similar_wines(spark: SparkSession, base: str, n: int = 5) -> DataFra
     return nearest_neighbors(queries, refs, n)
 
 
+def wine_places(registry: DataFrame, wineries: DataFrame) -> DataFrame:
+    """Winery, country and region of each registered wine whose winery and region are known."""
+    places = wineries.select("winery_id", "country", F.lower(F.trim("region")).alias("region"))
+    return registry.select("sample_id", "winery_id").join(
+        places.where((F.col("region") != "") & F.col("country").isNotNull()), "winery_id")
+
+
+def neighbors_by_region(queries: DataFrame, refs: DataFrame, places: DataFrame, n: int = 5) -> DataFrame:
+    """The exact ``n`` nearest reference wines of the same color, country and region."""
+    def placed(wines: DataFrame) -> DataFrame:
+        here = places.select("sample_id", F.concat_ws("\0", "country", "region").alias("place"))
+        return wines.join(here, "sample_id").withColumn("color", F.concat_ws("\0", "color", "place")).drop("place")
+
+    theirs = places.select(F.col("sample_id").alias("neighbor_id"), F.col("winery_id").alias("neighbor_winery_id"))
+    return nearest_neighbors(placed(queries), placed(refs), n).join(places, "sample_id").join(theirs, "neighbor_id").select(
+        "sample_id", "rank", "neighbor_id", "distance", "neighbor_quality", "country", "region", "winery_id", "neighbor_winery_id")
+
+
+def similar_wines_by_region(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """For each unlabelled wine, the most similar labelled wines of its color and region."""
+    lab, z, stats = _standardized_examples(spark, base)
+    refs = z.select("sample_id", "color", *ANALYTES, F.col("quality").cast("double"))
+    queries = standardized(lab.unlabelled, stats, ["sample_id", "color"])
+    return neighbors_by_region(queries, refs, wine_places(lab.registry, lab.tables.wineries), n)
+
+
 def _sign_cell(planes: np.ndarray) -> F.Column:
     """Bit ``i`` of the cell is set when a row lies on the positive side of hyperplane ``i``."""
     cell = F.lit(0)
