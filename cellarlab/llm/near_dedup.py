@@ -79,6 +79,12 @@ def shingle_sets(texts: list[str], size: int = SHINGLE) -> list[np.ndarray]:
     return [np.unique(x) for x in np.split(shingles, np.cumsum(runs)[:-1])]
 
 
+def _digests(sets: list[np.ndarray]) -> pd.Series:
+    """A number for each set of shingles, the same for equal sets; null for empty ones."""
+    sums = np.array([x.sum() ^ _mixed(np.bitwise_xor.reduce(x, keepdims=True) + np.uint64(len(x)))[0] for x in sets], np.uint64)
+    return pd.Series(_mixed(sums).view(np.int64), dtype="Int64").mask(np.array([len(x) == 0 for x in sets], bool))
+
+
 def _signatures(sets: list[np.ndarray], trees: int, length: int) -> np.ndarray:
     """For each set that isn't empty, the hash of its prefix in each tree."""
     joined = np.concatenate(sets)
@@ -107,8 +113,7 @@ def _sign(docs: DataFrame, trees: int, length: int) -> DataFrame:
             full = [x for x in sets if len(x)]
             signed = iter(_signatures(full, trees, length).view(np.int64) if full else [])
             prefixes = [next(signed) if len(x) else None for x in sets]
-            digests = [int(_mixed(x.sum(keepdims=True) ^ _mixed(np.bitwise_xor.reduce(x, keepdims=True) + np.uint64(len(x)))).view(np.int64)[0]) if len(x) else None for x in sets]
-            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "digest": pd.array(digests, "Int64"), "prefixes": prefixes})
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "digest": _digests(sets), "prefixes": prefixes})
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(sign, "doc_id long, digest long, prefixes array<long>")
 
@@ -136,13 +141,13 @@ def _compare(sets: list[np.ndarray], threshold: float) -> np.ndarray:
 def _verify(threshold: float):
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         """Links of the members of one block, or between two blocks, and a tie to one similar member."""
-        group = group.sort_values("set_id")
+        group = group.drop_duplicates(["set_id", "digest"]).sort_values(["set_id", "digest"])
         left, right = group["left"].iloc[0], group["right"].iloc[0]
         similar = _compare([np.frombuffer(x, np.uint64) for x in group["shingles"]], threshold)
         block = group["block"].to_numpy()
         if left != right:
             similar &= block[:, None] != block[None, :]
-        ids, copies = group["set_id"].to_numpy(), group["copies"].to_numpy()
+        ids, digests, copies = (group[x].to_numpy() for x in ("set_id", "digest", "copies"))
         root = np.arange(len(ids))
         while True:  # each member takes the least root around it until all of a component agree
             least = np.minimum(root, np.where(similar, root[None, :], len(ids)).min(axis=1))
@@ -150,7 +155,7 @@ def _verify(threshold: float):
                 break
             root = least
         linked = similar.any(axis=1)
-        return pd.DataFrame({"set_id": ids, "links": similar @ copies, "root": ids[root]})[linked]
+        return pd.DataFrame({"set_id": ids, "digest": digests, "links": similar @ copies, "root_id": ids[root], "root_digest": digests[root]})[linked]
 
     return verify
 
@@ -162,37 +167,44 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     ``threshold``. A class is a connected group of links, named for its least ``doc_id``, and
     ``n_links`` counts all documents linked to this one, copies too. Texts without words, null
     included, are linked to nothing; a text of fewer than five words is one shingle.
+    Repeated rows and rows that share an id count one by one. A text that only rows without an id have
+    is linked to its copies alone, and its class is null.
     """
     ship_package(docs.sparkSession)
     signed = staged(_sign(docs, trees, prefix_length(threshold, recall, trees)), "signatures")
+    # a set goes by the least id of its documents and, as several texts may share an id, by its digest
+    name = F.struct("set_id", "digest")
     sets = staged(signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("copies"), F.first("prefixes").alias("prefixes")), "shingle-sets")
 
-    nodes = sets.select("set_id", F.posexplode("prefixes").alias("tree", "prefix"))
-    heads = nodes.groupBy("tree", "prefix").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("under")).where("under > 1")
-    met = nodes.join(heads, ["tree", "prefix"]).select(F.col("set_id").alias("a"), F.col("head").alias("b"))
+    nodes = sets.where(F.col("set_id").isNotNull()).select(name.alias("id"), F.posexplode("prefixes").alias("tree", "prefix"))
+    heads = nodes.groupBy("tree", "prefix").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("under")).where("under > 1")
+    met = nodes.join(heads, ["tree", "prefix"]).select(F.col("id").alias("a"), F.col("head").alias("b"))
     groups = staged(connected_components(met), "candidates")
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(blocks, "component").join(sets.select(F.col("set_id").alias("id"), "copies"), "id").select(
-        F.col("id").alias("set_id"), "component", "blocks", "copies", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    members = groups.join(blocks, "component").select("id.set_id", "id.digest", "component", "blocks").join(
+        sets.select("digest", "copies"), "digest").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _portions(batches):
-            yield part.drop(columns="text").assign(shingles=[x.tobytes() for x in shingle_sets([x or "" for x in part["text"]])])
+            found = shingle_sets([x or "" for x in part["text"]])
+            full = part.drop(columns="text").assign(shingles=[x.tobytes() for x in found])
+            yield full[(_digests(found) == part["digest"].to_numpy()).fillna(False).to_numpy(bool)]
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(members, "set_id")
-    texts = texts.select("set_id", "text", "component", "blocks", "copies", "block")
-    full = texts.mapInPandas(shingled, "set_id long, component long, blocks int, copies long, block int, shingles binary")
+    known = ["set_id", "digest", "component", "copies", "block", "blocks"]
+    texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(members, "set_id").select(*known, "text")
+    full = texts.mapInPandas(shingled, texts.drop("text").withColumn("shingles", F.lit(b"")).schema)
     pairs = full.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "set_id", "component", "copies", "block", "shingles", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+        F.xxhash64("component").alias("component"), "set_id", "digest", "copies", "block", "shingles",
+        F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     verified = staged(pairs.groupBy("component", "left", "right").applyInPandas(
-        _verify(threshold), "set_id long, links long, root long"), "links")
+        _verify(threshold), "set_id long, digest long, links long, root_id long, root_digest long"), "links")
 
-    classes = connected_components(verified.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
-    known = sets.join(links, "set_id", "left").join(classes.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "digest", "copies", F.coalesce("component", "set_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    return signed.select("doc_id", "digest").join(known, "digest", "left").select(
+    classes = connected_components(verified.select(name.alias("a"), F.struct(F.col("root_id").alias("set_id"), F.col("root_digest").alias("digest")).alias("b")))
+    links = verified.groupBy("digest").agg(F.sum("links").alias("links"))
+    decided = sets.join(links, "digest", "left").join(classes.select("id.digest", F.col("component.set_id").alias("class_id")), "digest", "left").select(
+        "digest", "copies", F.coalesce("class_id", "set_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    return signed.select("doc_id", "digest").join(decided, "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"))
 

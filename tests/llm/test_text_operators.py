@@ -78,19 +78,31 @@ def test_contamination_equals_brute_force(spark, corpus):
     assert len(none) == len(docs) and not any(r["contaminated"] for r in none)
 
 
-def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 3)  # groups then span several blocks
-    docs = [*corpus, *(" ".join(["same"] * 3 + [f"v{k}" if i == k else f"u{i}" for i in range(80)]) for k in range(12))]
+def brute_near_duplicates(rows):
     sets = []
-    for text in docs:
+    for _, text in rows:
         words = WORD.findall(lower(text))
         sets.append({tuple(words[s:s + 5]) for s in range(max(1, len(words) - 4))} if words else set())
     similar = [[j for j, b in enumerate(sets) if j != i and a and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
-    root = list(range(len(docs)))
-    for _ in docs:
-        root = [min([root[i], *(root[j] for j in similar[i])]) for i in range(len(docs))]
+    least = [i for i, _ in rows]
+    for _ in rows:
+        least = [min([least[i], *(least[j] for j in similar[i])]) for i in range(len(rows))]
+    return sorted((i, k, len(s)) for (i, _), k, s in zip(rows, least, similar, strict=True))
+
+
+def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 3)  # groups then span several blocks
+    docs = [*corpus, *(" ".join(["same"] * 3 + [f"v{k}" if i == k else f"u{i}" for i in range(80)]) for k in range(12))]
     got = near_dedup.near_duplicates(frame(spark, docs)).collect()
-    assert sorted(map(tuple, got)) == [(i, root[i], len(similar[i])) for i in range(len(docs))]
+    assert sorted(map(tuple, got)) == brute_near_duplicates(list(enumerate(docs)))
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    near = [" ".join(f"{'x' if i == k else 'w'}{i}" for i in range(90)) for k in (0, 1, 2, 90)]
+    rows = [(5, near[0]), (5, near[0]), (5, near[1]), (5, "other text"), (7, near[2]), (7, near[2]), (3, near[1]), (9, "other text")]
+    odd = [(None, "a text of its own that has no id"), (None, near[3]), (None, None)]
+    got = sorted(map(tuple, near_dedup.near_duplicates(spark.createDataFrame(rows + odd, "doc_id long, text string")).collect()), key=str)
+    assert [r for r in got if r[0] is not None] == brute_near_duplicates(rows) and [r for r in got if r[0] is None] == [(None, None, 0)] * 3
 
 
 def test_pieces_equal_the_library(spark, corpus):
