@@ -154,7 +154,7 @@ def impute_missing_features(spark: SparkSession, base: str) -> DataFrame:
     med = _color_medians(_long(feats, ["sample_id", "color"]).where(F.col("value").isNotNull()))
     wide = med.groupBy("color").pivot("feature", ANALYTES).agg(F.first("median"))
     wide = wide.select("color", *[F.col(f).alias(f"_med_{f}") for f in ANALYTES])
-    j = feats.join(wide, "color", "left")
+    j = feats.join(F.broadcast(wide), "color", "left")  # two rows, one for each color
     cols = [F.coalesce(F.col(f), F.col(f"_med_{f}")).alias(f) for f in ANALYTES]
     n_imp = sum((F.col(f).isNull() & F.col(f"_med_{f}").isNotNull()).cast("int") for f in ANALYTES)
     return j.select("sample_id", "color", *cols, n_imp.cast("int").alias("n_imputed"))
@@ -164,9 +164,10 @@ def feature_outliers(spark: SparkSession, base: str, threshold: float = 3.5) ->
     feats = Lab(spark, base).features.where(F.col("color").isin("red", "white"))
     long = _long(feats, ["sample_id", "color"]).where(F.col("value").isNotNull())
     med = _color_medians(long)
-    dev = long.join(med, ["color", "feature"]).withColumn("_ad", F.abs(F.col("value") - F.col("median")))
+    # medians and deviations have a row for each of two colors and eleven features
+    dev = long.join(F.broadcast(med), ["color", "feature"]).withColumn("_ad", F.abs(F.col("value") - F.col("median")))
     mad = group_median(dev, ["color", "feature"], "_ad", "mad")
-    j = dev.join(mad, ["color", "feature"]).where(F.col("mad") > 0)
+    j = dev.join(F.broadcast(mad), ["color", "feature"]).where(F.col("mad") > 0)
     z = (F.col("value") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))
     return j.select("sample_id", "feature", "color", "value", z.alias("robust_z")).where(F.abs(F.col("robust_z")) > threshold)
 

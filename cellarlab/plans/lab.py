@@ -219,14 +219,14 @@ def samples_missing_analytes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Readings (valid or not) of samples never registered, grouped by sample."""
+    """Readings (valid or not) of samples never registered, grouped by sample before the join."""
     use_utc(spark)
     t = Tables(spark, base)
     r = once_per_key(t.lab_readings, "reading_id")
-    orphans = r.join(t.wine_samples.select("sample_id").distinct(), "sample_id", "left_anti")
-    return orphans.groupBy("sample_id").agg(
+    per_sample = r.groupBy("sample_id").agg(
         F.count("*").alias("n_readings"), F.min("measured_at").alias("first_measured_at"),
         F.max("measured_at").alias("last_measured_at"))
+    return per_sample.join(t.wine_samples.select("sample_id").distinct(), "sample_id", "left_anti")
 
 
 def late_exports(spark: SparkSession, base: str) -> DataFrame:
@@ -249,11 +249,12 @@ def instrument_daily_load(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     r = once_per_key(t.lab_readings, "reading_id")
     qc = qc_samples(_registry(t)).withColumn("_qc", F.lit(True))
-    j = r.join(qc, "sample_id", "left")
-    g = j.groupBy("instrument_id", F.to_date("measured_at").alias("day")).agg(
-        F.count("*").alias("n_readings"),
-        F.count_if(F.lower(F.trim(F.col("status"))) == "void").alias("n_void"),
-        F.count_if(F.col("_qc")).alias("_n_qc"))
+    # counted per sample first, so that the many readings of the control sample don't meet in the join
+    per_sample = r.groupBy("instrument_id", F.to_date("measured_at").alias("day"), "sample_id").agg(
+        F.count("*").alias("_n"), F.count_if(F.lower(F.trim(F.col("status"))) == "void").alias("_void"))
+    g = per_sample.join(qc, "sample_id", "left").groupBy("instrument_id", "day").agg(
+        F.sum("_n").alias("n_readings"), F.sum("_void").alias("n_void"),
+        F.sum(F.when(F.col("_qc"), F.col("_n")).otherwise(0)).alias("_n_qc"))
     return g.select("instrument_id", "day", "n_readings", "n_void",
                     (F.col("_n_qc") / F.col("n_readings")).alias("share_qc"))
 

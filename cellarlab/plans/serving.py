@@ -212,12 +212,12 @@ def feature_drift_psi(spark: SparkSession, base: str, bins: int = 10, floor: flo
     ranks = [lambda n, j=j: F.ceil(F.lit(j) * n / F.lit(bins)) for j in range(1, bins)]
     edges = values_at_ranks(long, ["feature"], "value", ranks)
     edges = edges.select("feature", F.array(*[F.col(f"_r{i}") for i in range(bins - 1)]).alias("edges"),
-                         F.col("_n").alias("_n"))
+                         F.col("_n").alias("_n"))  # eleven rows, one for each feature
 
     def bin_of(x):
         return F.size(F.filter(F.col("edges"), lambda e: e < x))
 
-    ref_b = long.join(edges, "feature").groupBy("feature", bin_of(F.col("value")).alias("bin")).agg(
+    ref_b = long.join(F.broadcast(edges), "feature").groupBy("feature", bin_of(F.col("value")).alias("bin")).agg(
         (F.count("*") / F.first("_n")).alias("r"))
     served = request_instances(distinct_requests(lab.tables.score_requests), ("received_at",)).where("valid")
     s_long = served.select(week_start(F.col("received_at")).alias("week_start"), *ANALYTES).unpivot(

@@ -17,6 +17,8 @@ All three jobs work on the eleven analytes standardized with the training statis
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.analytes import ANALYTES
+from ..functions.hashing import hash_unit
 from .examples import Lab, standardized, training_stats
 
 
@@ -165,8 +168,8 @@ def nearest_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, block_row
     rb = {c: max(1, math.ceil(counts.get((c, "r"), 0) / block_rows)) for c in colors}
 
     def lookup(table: dict) -> F.Column:
-        listed = F.create_map(*[F.lit(x) for pair in table.items() if pair[0] is not None for x in pair])
-        return F.coalesce(listed[F.col("color")], F.lit(1)) if len(table) > (None in table) else F.lit(1)
+        split = [F.lit(x) for color, blocks in table.items() if color is not None and blocks > 1 for x in (color, blocks)]
+        return F.coalesce(F.create_map(*split)[F.col("color")], F.lit(1)) if split else F.lit(1)
 
     qn, rn = lookup(qb), lookup(rb)
     q = (queries.withColumn("qblock", F.pmod(F.xxhash64("sample_id"), qn).cast("int"))
@@ -219,34 +222,42 @@ def similar_wines_by_region(spark: SparkSession, base: str, n: int = 5) -> DataF
     return neighbors_by_region(queries, refs, wine_places(lab.registry, lab.tables.wineries), n)
 
 
-def _sign_cell(planes: np.ndarray) -> F.Column:
-    """Bit ``i`` of the cell is set when a row lies on the positive side of hyperplane ``i``."""
-    cell = F.lit(0)
-    for i, p in enumerate(planes):
-        side = sum((F.col(f) * F.lit(float(w)) for f, w in zip(ANALYTES, p)), F.lit(0.0))
-        cell = cell + F.when(side > 0, F.lit(1 << i)).otherwise(F.lit(0))
-    return cell
+def with_nearest_cells(points: DataFrame, centers: dict[str, np.ndarray], cells: int) -> DataFrame:
+    """Each row once for every one of the ``cells`` centers of its color that are nearest to it, named ``cell``."""
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nearest = [[0]] * len(batch)
+            for color, at in batch.groupby("color").indices.items():
+                c = centers.get(color, np.zeros((1, len(ANALYTES))))
+                for part in np.array_split(at, math.ceil(len(at) * len(c) / 4_000_000)):
+                    far = (c * c).sum(axis=1) - 2 * batch[ANALYTES].to_numpy(dtype="float64")[part] @ c.T
+                    for row, found in zip(part, np.argsort(far, axis=1, kind="stable")[:, :cells], strict=True):
+                        nearest[row] = found
+            yield batch.assign(cell=nearest)
 
+    schema = points.withColumn("cell", F.array(F.lit(0))).schema
+    return points.mapInPandas(assign, schema).withColumn("cell", F.explode("cell"))
 
-def approx_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, planes: int = 4, radius: int = 2,
-                     seed: int = 17, block_rows: int = 20_000) -> DataFrame:
+
+def approx_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, probes: int = 20, block_rows: int = 20_000) -> DataFrame:
     """Approximate ``n`` nearest reference rows of the same color, with exact distances.
 
-    Random hyperplanes through the origin of the standardized space split every color
-    into ``2**planes`` cells.  A reference row lives in one cell; a query probes every
-    cell at most ``radius`` sign flips from its own, so with the defaults it is compared
-    with about 11/16 of its color.  Inside the probed cells the search is the
-    exact blocked one, so hot cells are still split into bounded blocks.
+    About the square root of a color's reference rows, drawn by a hash of their ids, are the centers
+    of its cells. A reference row lives in the cell of its nearest center, and a query is compared
+    with the rows of the ``probes`` cells nearest to it. So the work of a query grows with the square
+    root of the reference rows, and a color of at most ``probes`` cells is searched exactly. Inside
+    the probed cells the search is the exact blocked one, so large cells are still split.
     """
-    w = np.random.default_rng(seed).normal(size=(planes, len(ANALYTES)))
-    q = queries.withColumn("cell", _sign_cell(w))
-    flips = [m for m in range(1 << planes) if bin(m).count("1") <= radius]
-    probes = F.array(*[F.col("cell").bitwiseXOR(F.lit(m)) for m in flips])
-    q = q.withColumn("cell", F.explode(probes))
-    r = refs.withColumn("cell", _sign_cell(w))
-    key = F.concat_ws("#", F.col("color"), F.col("cell").cast("string"))
-    return nearest_neighbors(q.withColumn("color", key).drop("cell"), r.withColumn("color", key).drop("cell"),
-                             n, block_rows)
+    sizes = {r["color"]: r["count"] for r in refs.groupBy("color").count().collect() if r["color"] is not None}
+    chosen = reduce(lambda rest, c: F.when(F.col("color") == c, sizes[c] ** -0.5).otherwise(rest), sizes, F.lit(0.0))
+    drawn = refs.where(hash_unit(F.col("sample_id"), 17) < chosen).select("color", *ANALYTES).toPandas()
+    centers = {color: part[ANALYTES].to_numpy(dtype="float64") for color, part in drawn.groupby("color")}
+
+    def keyed(points: DataFrame, cells: int) -> DataFrame:
+        placed = with_nearest_cells(points, centers, cells)
+        return placed.withColumn("color", F.concat_ws("#", "color", F.col("cell").cast("string"))).drop("cell")
+
+    return nearest_neighbors(keyed(queries, probes), keyed(refs, 1), n, block_rows)
 
 
 def approx_similar_wines(spark: SparkSession, base: str, n: int = 5) -> DataFrame:

@@ -112,3 +112,17 @@ def test_writers_keep_versions(spark, small_dir, tmp_path):
         labelled = examples.write_examples(made.examples, f"file://{tmp_path}/examples")
     assert features.endswith("version=000002") and spark.read.parquet(features).count() == made.features.count()
     assert spark.read.parquet(labelled).select(made.examples.columns).exceptAll(made.examples).isEmpty()
+
+
+def test_instrument_load_and_orphans_equal_plain_counts(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    readings = {r["reading_id"]: r for r in tables.lab_readings.collect()}.values()
+    control = {r["sample_id"] for r in lab.upsert_sample_registry(spark, odd_dir).collect() if r["lot_code"] == lab.QC_LOT}
+    known, load, orphans = {r["sample_id"] for r in tables.wine_samples.collect()}, defaultdict(list), defaultdict(list)
+    for r in readings:
+        load[r["instrument_id"], r["measured_at"] and r["measured_at"].date()].append(r)
+        if r["sample_id"] not in known:
+            orphans[r["sample_id"]].append(r["measured_at"])
+    want = {(*k, len(v), sum((r["status"] or "").strip().lower() == "void" for r in v), sum(r["sample_id"] in control for r in v) / len(v)) for k, v in load.items()}
+    assert {tuple(r) for r in lab.instrument_daily_load(spark, odd_dir).collect()} == want
+    assert {tuple(r) for r in lab.orphan_readings(spark, odd_dir).collect()} == {(i, len(at), min(at), max(at)) for i, at in orphans.items()}
