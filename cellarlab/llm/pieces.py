@@ -54,7 +54,7 @@ class PieceCodec:
         self.size, self.other = size, size + len(letters)
         self.code = np.zeros(0x110000, ">u2")
         self.code[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
-        self.longest = max(map(len, self.pieces))
+        self.longest = max(4, *map(len, self.pieces))
         texts = list(self.pieces)
         keys = np.zeros((len(texts), self.longest), ">u2")
         for row, text in enumerate(texts):
@@ -78,20 +78,23 @@ class PieceCodec:
             i = min(ranked)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def _go_together(self, pair: int) -> bool:
-        """Whether two pieces, as numbers in one key, stay as they are when encoded together."""
-        if pair not in self.pairs:
-            left, right = divmod(pair, self.other + 1)
-            a, b = self.names.get(left, ""), self.names.get(right, "")
-            self.pairs[pair] = not (a and b) or a + b not in self.scores and self._merged(a + b) == [a, b]
-        return self.pairs[pair]
+    def _go_together(self, pairs: list[int]) -> np.ndarray:
+        """Whether two pieces, as numbers in one key, stay as they are when encoded together; never for keys below zero."""
+        known = self.pairs
+        for pair in pairs:
+            if pair not in known:
+                left, right = divmod(pair, self.other + 1)
+                a, b = self.names.get(left, ""), self.names.get(right, "")
+                known[pair] = pair >= 0 and (not (a and b) or a + b not in self.scores and self._merged(a + b) == [a, b])
+        return np.fromiter(map(known.__getitem__, pairs), bool, len(pairs))
 
     def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and id of every piece at every place of the text where it stands."""
         padded = np.append(codes, np.zeros(self.longest, codes.dtype)).astype(">u2")
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.longest)[:len(codes)]
         suffixes = np.ascontiguousarray(windows).view(f"S{2 * self.longest}").ravel()
-        order = np.argsort(suffixes)
+        order = np.argsort(np.ascontiguousarray(windows[:, :4]).view(">u8").ravel().astype(np.uint64))  # leaves little to compare
+        order = order[np.argsort(suffixes[order], kind="stable")]
         suffixes = suffixes[order]
         low = np.searchsorted(suffixes, self.from_key)
         counts = np.searchsorted(suffixes, self.to_key, "right") - low
@@ -121,7 +124,7 @@ class PieceCodec:
         for a, b in zip(steps, steps[1:], strict=False):
             before = last[start[a:b]]
             pairs, at = np.unique(before * (self.other + 1) + piece[a:b], return_inverse=True)
-            good = np.array([p >= 0 and self._go_together(p) for p in pairs.tolist()])[at]
+            good = self._go_together(pairs.tolist())[at]
             last[end[a:b][good]] = piece[a:b][good]
 
         cut, at, of = np.zeros(len(codes) + 1, bool), ends.copy(), begins.copy()
