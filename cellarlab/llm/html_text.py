@@ -17,12 +17,16 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SKIPPED = set("head script style noscript template nav footer aside form button select textarea svg iframe dialog menu object".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption article main".split())
-#: Words in class, id or role that mark an element as no part of the article.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Whole names in class, id or role that mark an element as no part of the article.
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent "
     "disqus footer header login masthead menu modal nav navbar navigation navigationbar newsletter notice popup promo related "
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
-    "contentinfo complementary search alert".split())
+    "contentinfo complementary search alert comments-area comment-list comment-respond related-posts share-buttons social-share "
+    "cookie-banner cookie-notice site-header site-footer main-navigation".split())
+#: Of these, names that parts of an article have too.
+OPEN_INSIDE = set("alert banner header login menu notice search".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 LOW_IMPORTANCE = 0.3
@@ -30,23 +34,34 @@ FEWEST_PAGES = 4
 
 
 class Page(HTMLParser):
-    """Blocks of text of one page, each with the path of its element and how it is marked up."""
+    """Blocks of text of one page, each with the path of its element and how it is marked up.
+
+    Marked elements are left out, except around ``main`` or an article with the page's title. An id
+    that repeats a heading below it is an anchor and marks nothing.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, bool]] = []  # tag, path, skipped, in an article
-        self.blocks: list[tuple[str, bool, bool, str]] = []  # path, in an article, prose, text
+        self.stack: list[tuple[str, str, bool, bool, tuple[int, ...], tuple[int, ...]]] = []  # tag, path, skipped, in an article, marks, those around the article
+        self.anchors: list[str] = []  # for each mark, the id that alone makes it
+        self.void: set[int] = set()  # marks that don't count
+        self.found: list[tuple[tuple[str, bool, bool, str], tuple[int, ...]]] = []
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self._flush()
+        #: path, in an article, prose, text
+        self.blocks = [block for block, marks in self.found if self.void.issuperset(marks)]
 
     def _flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            block = next((x for x in reversed(self.stack) if x[0] not in INLINE), ("", "", False, False))
-            self.blocks.append((block[1], block[3], block[0] in PROSE, text))
+            tag, path, _, inside, marks, _ = next((x for x in reversed(self.stack) if x[0] not in INLINE), ("", "", False, False, (), ()))
+            self.found.append(((path, inside, tag in PROSE, text), marks))
+            if marks and tag in HEADINGS:
+                title = re.findall(r"[^\W_]+", text.lower())
+                self.void.update(m for m in marks if re.findall(r"[^\W_]+", self.anchors[m]) == title)
 
     def _pop(self, index: int) -> None:
         if any(x[0] not in INLINE for x in self.stack[index:]):
@@ -69,11 +84,27 @@ class Page(HTMLParser):
                     break
                 if self.stack[i][0] in SCOPES.get(tag, ()) or tag not in SCOPES and self.stack[i][0] not in INLINE:
                     break
-        _, above, skipped, inside = self.stack[-1] if self.stack else ("", "", False, False)
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        marked = tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
-        skipped = skipped or tag in SKIPPED or marked or tag == "header" and not inside or any(k == "hidden" for k, _ in attrs)
-        self.stack.append((tag, f"{above}/{tag}.{named}" if named else f"{above}/{tag}", skipped, inside or tag in ("article", "main")))
+        _, above, skipped, inside, marks, around = self.stack[-1] if self.stack else ("", "", False, False, (), ())
+        values = {k: v or "" for k, v in reversed(attrs)}
+        named = " ".join(values[k] for k in ("class", "id", "role") if k in values)
+        if tag == "main":
+            self.void.update(marks)
+        elif tag == "h1" and inside:
+            self.void.update(around)
+        skipped = skipped or tag in SKIPPED or tag == "header" and not inside or "hidden" in values
+        if not skipped and named and tag not in ("html", "body", "main"):
+            telling = MARKS - OPEN_INSIDE if inside else MARKS
+            by_name = not telling.isdisjoint(f"{values.get('class', '')} {values.get('role', '')}".lower().split())
+            anchor = values.get("id", "").strip().lower()
+            if tag in INLINE:
+                skipped = by_name
+            elif by_name or anchor in telling and tag not in HEADINGS:
+                marks = (*marks, len(self.anchors))
+                self.anchors.append("" if by_name else anchor)
+        article = tag in ("article", "main")
+        if article and not inside:
+            around = self.stack[-1][4] if self.stack else ()
+        self.stack.append((tag, f"{above}/{tag}.{named}" if named else f"{above}/{tag}", skipped, inside or article, marks, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

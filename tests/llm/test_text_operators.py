@@ -174,6 +174,20 @@ def test_main_text_of_pages(spark):
     assert got == {i: (t, len(t)) for i, t in want.items()}
 
 
+def main_text(html):
+    return [text for *_, text in html_text.candidate_blocks(html)]
+
+
+def test_names_that_only_contain_a_mark_drop_nothing():
+    assert main_text("<div class='layout has-sidebar'><div class='sidebar'>links</div><p>text</p></div>") == ["text"]
+    assert main_text("<article class='post category-social'><h2 id='search-engines'>Search engines</h2><p>one<h2 id='related'>Related work</h2><p>two</article>") == [
+        "Search engines", "one", "Related work", "two"]
+    assert main_text("<div id='menu'><article><h1>Title</h1><p>text<div class='comments'>me</div></article></div>") == ["Title", "text"]
+    assert main_text("<article><section id='login'><h2>Login</h2><p>how to</section><p class='notice'>mind the step<p>a <span class='ad'>buy</span>b</article>") == [
+        "Login", "how to", "mind the step", "a b"]
+    assert main_text("<p>text</p><div class='related'><article><h3>Other</h3></article></div>") == ["text"]
+
+
 def test_personal_data_spans(spark):
     texts = ["mail a.b@c.example now", "at 10.0.0.1 or 300.1.1.1", "card 4111 1111 1111 1111, not 4111111111111112", "+1 (555) 123-4567", None, "", "no 1. 2. 3.", "ring (555) 123-4567"]
     field = personal_data.train([f"mail u{i}@h{i}.example 10.1.{i}.7 card 4111111111111111 call +1 (555) 010-{1000 + i} item {i}. deadbeef{i}9" for i in range(60)])
