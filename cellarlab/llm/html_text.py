@@ -36,6 +36,8 @@ FEWEST_PAGES = 4
 class Page(HTMLParser):
     """Blocks of text of one page, each with the path of its element and how it is marked up.
 
+    Paths have tags and classes, without what differs from page to page: ids, classes with digits,
+    and the classes of the body and the article, which tell of their number, topic or author.
     Marked elements are left out, except around ``main`` or an article with the page's title. An id
     that repeats a heading below it is an anchor and marks nothing.
     """
@@ -102,9 +104,10 @@ class Page(HTMLParser):
                 marks = (*marks, len(self.anchors))
                 self.anchors.append("" if by_name else anchor)
         article = tag in ("article", "main")
+        alike = [] if article or tag in ("html", "body") else [c for c in values.get("class", "").split() if not re.search("[0-9]", c)]
         if article and not inside:
             around = self.stack[-1][4] if self.stack else ()
-        self.stack.append((tag, f"{above}/{tag}.{named}" if named else f"{above}/{tag}", skipped, inside or article, marks, around))
+        self.stack.append((tag, "/".join([above, ".".join([tag, *alike])]), skipped, inside or article, marks, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -124,22 +127,27 @@ def _number(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def candidate_blocks(html: str) -> list[tuple[int, int, int, bool, str]]:
-    """Blocks that the markup doesn't rule out: node, presentation, content, whether sure, and text.
+def candidate_blocks(html: str) -> list[tuple[int, int, int, bool, bool, bool, str]]:
+    """Blocks that the markup doesn't rule out: node, presentation, content at that node, whether it is
+    prose of an article, whether the node and the content are new on the page, and text.
 
-    If a page marks its article, only that counts. Prose in it is sure to be content.
+    If a page marks its article, only that counts.
     """
     blocks = Page(html).blocks
     if any(inside for _, inside, _, _ in blocks):
         blocks = [x for x in blocks if x[1]]
     shape = ["", ""] + [path for path, _, _, _ in blocks] + [""]
-    return [(_number(path), _number(f"{shape[i + 1]}|{shape[i + 3]}"), _number(text), inside and prose, text)
-            for i, (path, inside, prose, text) in enumerate(blocks)]
+    out, seen = [], set()
+    for i, (path, inside, prose, text) in enumerate(blocks):
+        node, content = _number(path), _number(f"{path}|{text}")
+        out.append((node, _number(f"{shape[i + 1]}|{shape[i + 3]}"), content, inside and prose, node not in seen, content not in seen, text))
+        seen |= {node, content}
+    return out
 
 
 def _entropy(blocks: DataFrame, feature: str) -> DataFrame:
     """Entropy of a node's feature over the pages of its host, 1 if all pages differ and 0 if none do."""
-    counts = blocks.groupBy("host", "node", feature).agg(F.count(F.lit(1)).alias("n"))
+    counts = blocks.groupBy("host", "node", feature).agg(F.sum("n").alias("n"))
     total = F.sum("n")
     return counts.groupBy("host", "node").agg(
         total.alias("seen"), F.try_divide(F.log(total) - F.sum(F.col("n") * F.log("n")) / total, F.log(total)).alias(feature))
@@ -148,10 +156,12 @@ def _entropy(blocks: DataFrame, feature: str) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars``: the main text of every row of ``pages``; other columns are ignored.
 
-    The pages of a host are merged into one tree of elements. A node is as important as its text or
-    its surroundings vary between the pages. Blocks that the markup leaves open are removed where
-    their node has low importance. A block's white space becomes single spaces, and blocks are joined
-    by line feeds. Null and empty pages have the empty text.
+    The pages of a host are merged into one tree of elements; pages with the same text count once. A
+    text at a node is as important as the share of the node's pages that lack it, and is removed
+    where that is low, inside articles too. A node is as important as its text or its surroundings
+    vary between the pages. Where that is low, all blocks are removed but the prose of articles. A
+    block's white space becomes single spaces, and blocks are joined by line feeds. Null and empty
+    pages have the empty text.
     """
     ship_package(pages.sparkSession)
 
@@ -159,20 +169,30 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                found = [[dict(zip(("node", "style", "content", "sure", "text"), b, strict=True)) for b in candidate_blocks(x or "")] for x in part["html"]]
-                yield part.drop(columns="html").assign(blocks=found)
+                found = [[dict(zip(("node", "style", "content", "prose", "new_node", "new_content", "text"), b, strict=True)) for b in candidate_blocks(x or "")] for x in part["html"]]
+                yield part.drop(columns="html").assign(page=[_number(" ".join(str(b["content"]) for b in x)) for x in found], blocks=found)
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z]+://([^/:?#]+)", 1))
     parsed = staged(pages.select("page_id", "url", host.alias("host"), "html").mapInPandas(
-        parse, "page_id long, url string, host string, blocks array<struct<node:long,style:long,content:long,sure:boolean,text:string>>"), "page-blocks")
-
-    tree = parsed.select("host", F.explode("blocks").alias("b")).select("host", "b.node", "b.style", "b.content", "b.sure")
-    unsure = tree.where(~F.col("sure"))
+        parse, "page_id long, url string, host string, page long, blocks array<struct<node:long,style:long,content:long,prose:boolean,new_node:boolean,new_content:boolean,text:string>>"), "page-blocks")
+
+    parts = ("node", "style", "content", "prose", "new_node", "new_content")
+    shapes = F.transform("blocks", lambda b: F.struct(*[b[x].alias(x) for x in parts]))
+    pages_once = parsed.where(F.size("blocks") > 0).select("host", "page", shapes.alias("blocks")).dropDuplicates(["host", "page"])
+    tree = staged(pages_once.select("host", F.explode("blocks").alias("b")).groupBy("host", *[F.col(f"b.{x}").alias(x) for x in parts[:4]]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("b.new_node").cast("long")).alias("node_pages"), F.sum(F.col("b.new_content").cast("long")).alias("pages")), "site-trees")
+
+    texts = tree.groupBy("host", "node", "content").agg(F.sum("pages").alias("pages"))
+    usual = texts.where(F.col("pages") >= FEWEST_PAGES).join(tree.groupBy("host", "node").agg(F.sum("node_pages").alias("node_pages")), ["host", "node"]).where(
+        1 - F.col("pages") / F.col("node_pages") < LOW_IMPORTANCE)
+    unsure = tree.where(~F.col("prose"))
     importance = _entropy(unsure, "content").join(_entropy(unsure, "style").drop("seen"), ["host", "node"])
     low = importance.where((F.col("seen") >= FEWEST_PAGES) & (F.greatest("content", "style") < LOW_IMPORTANCE))
-    removed = staged(low.groupBy("host").agg(F.collect_list("node").alias("removed")), "low-nodes")
+    removed = staged(low.select("host", F.col("node").alias("id")).union(usual.select("host", "content")).groupBy("host").agg(
+        F.collect_list("id").alias("removed")), "low-nodes")
 
-    kept = F.filter("blocks", lambda b: b["sure"] | ~F.array_contains(F.coalesce("removed", F.array().cast("array<long>")), b["node"]))
+    low_ids = F.coalesce("removed", F.array().cast("array<long>"))
+    kept = F.filter("blocks", lambda b: ~F.array_contains(low_ids, b["content"]) & (b["prose"] | ~F.array_contains(low_ids, b["node"])))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return parsed.join(removed, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

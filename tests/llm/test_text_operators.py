@@ -188,6 +188,14 @@ def test_names_that_only_contain_a_mark_drop_nothing():
     assert main_text("<p>text</p><div class='related'><article><h3>Other</h3></article></div>") == ["text"]
 
 
+def test_notices_that_all_articles_of_a_host_repeat(spark):
+    page = "<body class='postid-{0}'><article id='post-{0}' class='post-{0} tag-{1}'><h1>Title {0}</h1><p>text {0}</p><p>All rights reserved</p></article>"
+    pages = [(i, f"http://a.example/{i}", page.format(i, "ab"[i % 2])) for i in range(6)]
+    pages += [(10 + i, f"http://b.example/?ref={i}", page.format(0, "a")) for i in range(6)]  # one page under six addresses
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\ntext {i}" for i in range(6)} | {10 + i: "Title 0\ntext 0\nAll rights reserved" for i in range(6)}
+
+
 def test_personal_data_spans(spark):
     texts = ["mail a.b@c.example now", "at 10.0.0.1 or 300.1.1.1", "card 4111 1111 1111 1111, not 4111111111111112", "+1 (555) 123-4567", None, "", "no 1. 2. 3.", "ring (555) 123-4567"]
     field = personal_data.train([f"mail u{i}@h{i}.example 10.1.{i}.7 card 4111111111111111 call +1 (555) 010-{1000 + i} item {i}. deadbeef{i}9" for i in range(60)])
