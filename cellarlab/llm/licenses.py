@@ -9,6 +9,7 @@ from cellarlab.llm.common import staged, words
 
 #: SPDX identifiers and the statements by which files declare them.
 STATEMENTS = [
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
@@ -18,17 +19,23 @@ STATEMENTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 #: A passage without any of these is no licence statement.
 MARKS = r"(?i)licen[cs]e|permission|redistribut"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
-PASSAGE_ENDS = r"\n+|(?<=[a-z0-9][.;])\s+(?=[A-Z])"
+SENTENCE_ENDS = r"(?<=[a-z0-9][.;])\s+(?=[A-Z])|(?<=:)[^\S\n]*\n\s*"
+#: What starts a line of a comment, and the spaces around it.
+COMMENT_MARKS = r"(?m)^[^\S\n]*(?:(?:[#*/;%!]+|--+|<!--|(?:dnl|rem|REM)\b)[^\S\n]*)?"
 SIMILARITY = 0.8
 
 
@@ -68,11 +75,17 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
+def _passages(text: Column) -> Column:
+    """The sentences of every line, for notices between other lines, and those of every paragraph, for wrapped ones."""
+    paragraphs = F.regexp_replace(text, COMMENT_MARKS, "")
+    return F.array_distinct(F.concat(F.split(text, rf"\n+|{SENTENCE_ENDS}"), F.split(paragraphs, rf"\n\s*\n|{SENTENCE_ENDS}")))
+
+
 def scan_licenses(files: DataFrame, statements: DataFrame | None = None, threshold: float = SIMILARITY) -> DataFrame:
     """License of every row of ``files``, which has ``path`` and ``text``; other columns are ignored.
 
-    Every passage of the whole text counts, wherever it stands; of several matches the most similar
-    wins. Files without one inherit from the licence file in the nearest directory at or above their
+    Every passage of the whole text counts, wherever it stands, on one line or wrapped, in comments
+    too; of several matches the most similar wins. Files without one inherit from the licence file in the nearest directory at or above their
     own. Returns ``path, license, score, basis, license_path``: the basis is ``notice``,
     ``inherited`` or ``none``. Null texts are empty, null paths inherit nothing, and rows that repeat
     a path each get the licence of that path.
@@ -80,7 +93,7 @@ def scan_licenses(files: DataFrame, statements: DataFrame | None = None, thresho
     spark = files.sparkSession
     statements = statements or spark.createDataFrame(STATEMENTS, "license string, statement string")
     passages = staged(files.where(F.col("text").rlike(MARKS)).select(
-        "path", F.explode(F.split("text", PASSAGE_ENDS)).alias("passage")).where(F.col("passage").rlike(MARKS)).select(
+        "path", F.explode(_passages(F.col("text"))).alias("passage")).where(F.col("passage").rlike(MARKS)).select(
         "path", F.trim("passage").alias("passage")), "license-passages")
     matched = match_statements(passages.select("passage").distinct(), statements, threshold)
     own = staged(passages.join(matched, "passage").groupBy("path").agg(

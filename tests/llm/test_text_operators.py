@@ -174,6 +174,62 @@ def test_main_text_of_pages(spark):
     assert got == {i: (t, len(t)) for i, t in want.items()}
 
 
+WRAPPED = {
+    "MIT": """MIT License
+
+Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "BSD-3-Clause": """Copyright (c) 2020, A. Author
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+""",
+    "GPL-3.0": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+}
+WRAPPED["GPL-2.0"] = WRAPPED["GPL-3.0"].replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+WRAPPED["AGPL-3.0"] = WRAPPED["GPL-3.0"].replace("GNU General", "GNU Affero General")
+
+
+def test_wrapped_licenses(spark):
+    files = [(f"{name}/{kind}", "".join(f"{mark}{line}\n" for line in text.splitlines()))
+             for name, text in WRAPPED.items() for kind, mark in (("LICENSE", ""), ("a.py", "# "), ("a.c", " * "))]
+    files += [(f"{name}/src/b.py", "x = 1") for name in WRAPPED] + [("crlf", WRAPPED["MIT"].replace("\n", "\r\n"))]
+    got = {r["path"]: (r["license"], r["basis"]) for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {path: (path.split("/")[0] if "/" in path else "MIT", "inherited" if "src" in path else "notice") for path, _ in files}
+
+
 def main_text(html):
     return [text for *_, text in html_text.candidate_blocks(html)]
 
