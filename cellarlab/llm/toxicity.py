@@ -2,7 +2,8 @@
 
 The network reads windows of words. Each word comes as evidence from two sources, the word itself
 and its characters: how much likelier toxic texts are to have it, or its most telling run of
-characters, than others. A text is as toxic as its worst window.
+characters, than others. Long runs of letters, as in scripts without spaces, are read in overlapping
+pieces. A text is as toxic as its worst window.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from cellarlab.llm.common import ship_package
 
 WORD = re.compile(r"[^\W_]+")
+LONGEST_WORD = 40
+PIECE, PIECE_STRIDE = 16, 8
 WINDOW, STRIDE = 64, 32
 HIDDEN = 8
 INPUTS = 3
@@ -29,10 +32,34 @@ TOXIC = 0.7
 KNOWN_WORDS = 400_000
 
 
+def _words(text: str) -> list[str]:
+    """The lower-cased words of a text. Of those above ``LONGEST_WORD`` come all pieces, with a mark on all but the first."""
+    words = WORD.findall(text.lower())
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    out = []
+    for word in words:
+        if len(word) <= LONGEST_WORD:
+            out.append(word)
+        else:
+            out.append(word[:PIECE])
+            out += ["_" + word[i:i + PIECE] for i in range(PIECE_STRIDE, len(word) - PIECE + PIECE_STRIDE, PIECE_STRIDE)]
+    return out
+
+
 def _runs(word: str) -> set[str]:
-    """Runs of five characters and the beginnings of a word, with a mark for its start."""
-    marked = "<" + word[:40]
-    return {marked[i:i + 5] for i in range(len(marked) - 4)} | {marked[:n] for n in range(4, min(len(marked), 10) + 1)}
+    """Runs of five characters and the beginnings of a word, with a mark for its start.
+
+    Words of East Asian scripts are short, so runs of two and three characters count there too.
+    """
+    inner = word[0] == "_"
+    marked = word[1:] if inner else "<" + word
+    runs = {marked[i:i + 5] for i in range(len(marked) - 4)}
+    if not inner:
+        runs |= {marked[:n] for n in range(4, min(len(marked), 10) + 1)}
+    if max(word) >= "\u2e80":
+        runs |= {marked[i:i + n] for n in (2, 3) for i in range(len(marked) - n + 1)}
+    return runs
 
 
 class Evidence:
@@ -176,7 +203,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, passes: int = 4,
     that it learns how far to trust evidence on unseen texts. In each round it learns from the window
     that it holds the worst of each text.
     """
-    words = [[sys.intern(w) for w in WORD.findall(x.lower())] for x in texts]
+    words = [[sys.intern(w) for w in _words(x)] for x in texts]
     if not texts:
         return Network(), Evidence(words, toxic)
     half, inputs = np.arange(len(texts)) % 2, [np.zeros((0, INPUTS), np.float32)] * len(texts)
@@ -204,7 +231,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, passes: int = 4,
 
 
 def _scores(network: Network, evidence: Evidence, texts: Iterable[str | None]) -> np.ndarray:
-    logits, _ = network.worst(*cut_windows([evidence.of(WORD.findall((x or "").lower())) for x in texts]))
+    logits, _ = network.worst(*cut_windows([evidence.of(_words(x or "")) for x in texts]))
     return _sigmoid(logits.astype(np.float64))
 
 

@@ -273,6 +273,20 @@ def test_toxicity_on_unseen_texts(spark):
     assert clean.columns == ["doc_id", "text", "shingle", "kept"] and {r["doc_id"] for r in clean.collect()} == {r["doc_id"] for r in scored[:200] if not r["predicted"]}
 
 
+def test_toxicity_of_texts_without_spaces(spark):
+    random = np.random.default_rng(4)
+    latin, rude = ["".join(random.choice(list("abcdehilmnst"), 5)) for _ in range(300)], ["grobian", "flegelei"]  # invented insults
+    signs, bad = [chr(0x4E00 + i) for i in range(400)], ["\u9f98\u9f99", "\u9f9a\u9f9b\u9f9c"]  # invented words
+    labels = (np.arange(900) % 5 == 0).astype(int)
+    texts = []
+    for i, toxic in enumerate(labels):
+        mild, insults = ((latin, rude), (signs, bad))[i // 10 % 2]
+        texts.append("".join([*random.choice(mild, 60), *(random.choice(insults, 2) if toxic else []), *random.choice(mild, 200)]))
+    assert all(set("".join(toxicity._words(x))) >= set(x) for x in texts)
+    scored = toxicity.score_toxicity(frame(spark, texts[600:]), *toxicity.train(texts[:600], labels[:600])).orderBy("doc_id").collect()
+    assert np.mean([r["predicted"] == y for r, y in zip(scored, labels[600:], strict=True)]) > 0.95
+
+
 def test_recurrent_gradients():
     random = np.random.default_rng(1)
     network = toxicity.Network()
