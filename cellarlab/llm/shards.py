@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarlab.llm.common import shared_folder
+
 SHARDS = 256
 SLOTS = 65_537
 
@@ -65,6 +68,8 @@ def write_shards(placed: DataFrame, path: str, files_per_shard: int = 1, spread:
 
 
 def place_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slot and shard of every document."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return place(documents.select("doc_id"), "doc_id")
+    """Every document with its slot and shard, read from the shards that this writes to the shared folder."""
+    placed = place(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    path = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
+    write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select(placed.columns)

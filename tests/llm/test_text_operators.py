@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellarlab.llm import common, decontaminate, exact_dedup, html_text, licenses, near_dedup, personal_data, pieces, shards, token_files, toxicity
 
@@ -174,6 +175,15 @@ def test_main_text_of_pages(spark):
     assert got == {i: (t, len(t)) for i, t in want.items()}
 
 
+def test_whole_documents_are_put_on_shards(spark, tmp_path, corpus):
+    frame(spark, corpus).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = shards.place_documents(spark, str(tmp_path))
+    assert placed.columns == ["doc_id", "text", "shingle", "kept", "slot", "shard"]
+    rows = placed.withColumn("file", F.input_file_name()).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in rows) == list(enumerate(corpus))
+    assert all(f"/shard={r['shard']}/" in r["file"] for r in rows)
+
+
 WRAPPED = {
     "MIT": """MIT License
 
