@@ -27,6 +27,10 @@ PATTERNS = {
 }
 TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|\s+|.", re.DOTALL)
 SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]")
+#: A word before an at sign that stands alone, and what follows one: a word, and further ones after spaced dots.
+WORD_BEFORE = re.compile(r"\S{1,64}[ \t]\Z")
+WORD_AFTER = re.compile(r"[ \t]\S+")
+DOT_AFTER = re.compile(r"[ \t](?:\.|\(dot\)|\[dot\])[ \t]?\S+")
 LONGEST = 15
 TRAINING_TEXTS = 1_000
 Span = tuple[int, int, str]
@@ -58,15 +62,25 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def regions(text: str) -> list[tuple[int, int]]:
-    """Stretches of the text around digits and at signs, out to white space; neighbours are joined."""
+    """Stretches of the text around digits and at signs, out to white space; neighbours are joined.
+
+    An at sign between spaces takes in the words on both sides.
+    """
     found: list[tuple[int, int]] = []
     at = 0
     while m := SIGN.search(text, at):
         begin = max(text.rfind(x, at, m.start()) for x in " \n\t") + 1 or at
         ends = [e for x in " \n\t" if (e := text.find(x, m.start())) >= 0]
         at = min(ends, default=len(text))
+        if not m[0].isdigit():
+            if begin == m.start() and (word := WORD_BEFORE.search(text[max(0, begin - 65):begin])):
+                begin -= len(word[0])
+            if at == m.end() and (word := WORD_AFTER.match(text, at)):
+                at = word.end()
+            while word := DOT_AFTER.match(text, at):
+                at = word.end()
         if found and begin - found[-1][1] <= 1 and "\n" not in text[found[-1][1]:begin]:
-            begin = found.pop()[0]
+            begin = min(begin, found.pop()[0])
         found.append((begin, at))
     return found
 
@@ -163,7 +177,7 @@ class SpanField:
 def _looser(text: str, kind: str) -> list[str]:
     """Other ways in which people write the same thing."""
     if kind == "email":
-        return [text.replace("@", "(at)"), text.replace("@", "[at]")]
+        return [text.replace("@", "(at)"), text.replace("@", "[at]"), text.replace("@", " (at) ")]
     if kind == "phone":
         return [re.sub(r"^\+[0-9]{1,3}[\s-]*(?=\()", "", text), text.replace("+", "00")]
     return [".".join(re.findall("[0-9]{4}", text))] if kind == "card" else []
@@ -177,16 +191,25 @@ def _broken(text: str, kind: str) -> list[str]:
 
 
 def train(texts: list[str], most: int = 400) -> SpanField:
-    """Fit a field to the regions of ``texts``, labelled by the patterns."""
-    examples = []
+    """Fit a field to the regions of ``texts``, labelled by the patterns in their first 200 characters.
+
+    Up to ``most`` examples are drawn by hash from all texts, in equal shares for each kind of data, for
+    broken cards, for broken addresses and for regions without any.
+    """
+    groups: dict[str, list[tuple[str, list[Span]]]] = {}
     for text in texts:
         for a, b in regions(text):
             region = text[a:b][:200]
             gold = strict_spans(region)
-            examples.append((region, [s for i, s in enumerate(gold) if not i or s[0] >= gold[i - 1][1]]))
-            examples += [(f"a {other} b", [(2, 2 + len(other), kind)]) for x, y, kind in gold for other in _looser(region[x:y], kind) if len(other) > 6]
-            examples += [(f"a {other} b", []) for x, y, kind in gold for other in _broken(region[x:y], kind)]
-    return SpanField().fit(examples[:most])
+            groups.setdefault(gold[0][2] if gold else "none", []).append((region, [s for i, s in enumerate(gold) if not i or s[0] >= gold[i - 1][1]]))
+            for x, y, kind in gold:
+                groups.setdefault(kind, []).extend((f"a {other} b", [(2, 2 + len(other), kind)]) for other in _looser(region[x:y], kind) if len(other) > 6)
+                groups.setdefault(f"broken {kind}", []).extend((f"a {other} b", []) for other in _broken(region[x:y], kind))
+    chosen = []
+    for _, examples in sorted(groups.items()):
+        order = sorted(range(len(examples)), key=lambda i: hashlib.blake2b(f"{i} {examples[i][0]}".encode("utf-8", "replace"), digest_size=8).digest())
+        chosen += [examples[i] for i in order[:most // (len(KINDS) + 3)]]
+    return SpanField().fit(chosen)
 
 
 def _written(spans: list[Span]) -> str:

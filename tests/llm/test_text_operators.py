@@ -270,6 +270,14 @@ def test_personal_data_spans(spark):
                    (0, 0, 0, 0, ""), (0, 0, 0, 0, "phone:5:19")]
 
 
+def test_personal_data_after_a_text_full_of_numbers():
+    texts = [" word ".join(map(str, range(1000, 3000)))]  # made-up data, as below
+    texts += [f"mail u{i}@h{i}.example or 10.1.{i}.7 or card 4111111111111111 or call +1 (555) 010-{1000 + i} now" for i in range(60)]
+    field = personal_data.train(texts)
+    for text, want in (("write to john (at) example.com today", "john (at) example.com"), ("john.d [at] example (dot) com", "john.d [at] example (dot) com"), ("ring (555) 123-4567", "(555) 123-4567")):
+        assert [text[a + x:a + y] for a, b in personal_data.regions(text) for x, y, _ in field.best(text[a:b], [])] == [want]
+
+
 def test_toxicity_on_unseen_texts(spark):
     random = np.random.default_rng(2)
     mild, rude = [f"w{i}" for i in range(400)], ["grobian", "grobianus", "flegel", "ruepel"]  # invented insults
