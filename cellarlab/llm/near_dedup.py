@@ -1,10 +1,9 @@
-"""Near duplicates by word shingles: a MinHash LSH forest, then exact verification.
+"""Near duplicates by word shingles: banded MinHash signatures, then exact verification.
 
-Every set of shingles has a signature per tree of the forest. Sets that share the first values of a
-signature stand under the same node of its prefix trie. Matched prefixes are shortened until a pair
-at the threshold meets in some tree with the wanted probability. Sets that met are gathered into
-candidate groups, within which all pairs are compared exactly, so the forest can only miss pairs, and
-only as rarely as asked for.
+Every set of shingles has several signatures of one length, the longest at which a pair at the
+threshold shares one with the wanted probability. Sets that share a signature are gathered into
+candidate groups, within which all pairs are compared exactly, so signatures can only miss pairs, and
+only as rarely as asked for. Large groups cost time with the square of their size.
 """
 
 from __future__ import annotations
