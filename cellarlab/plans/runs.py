@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.analytes import is_finite
+from ..functions.payload import plain_number
 from ..functions.timeparts import hours_between, seconds_between, week_start
 from ..operators.medians import group_median
 from ..operators.ranking import top_k
@@ -60,7 +61,7 @@ def run_params_wide(spark: SparkSession, base: str) -> DataFrame:
     j = t.runs.select("run_id").join(p, "run_id", "left")
 
     def num(c, typ):
-        return F.trim(F.col(c)).try_cast(typ)
+        return plain_number(F.trim(F.col(c))) if typ == "double" else F.trim(F.col(c)).try_cast(typ)
 
     feats = F.filter(F.transform(F.split(F.col("features"), ","), lambda s: F.trim(s)), lambda s: s != "")
     return j.select("run_id", "model_type", num("reg_param", "double").alias("reg_param"),

@@ -5,17 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellarlab.functions.analytes import ANALYTES
+from cellarlab.functions.payload import plain_number
 from cellarlab.operators.medians import ranked_values
 from cellarlab.plans.lab import merge_delivery_batch
 from cellarlab.plans.registry import intervals_from_events
 from cellarlab.plans.serving import score_instances_by_live_version, score_python_model, valid_instances
 from cellarlab.sources.tables import SCHEMAS
 from cellarlab.sources.tracking import register_version
+from cellarlab.streaming import jobs
 from cellarlab.streaming.jobs import dedupe_requests_stream
 from cellarlab.streaming.sinks import StreamPaths
 
@@ -39,6 +42,38 @@ def test_request_stream_loses_nothing_over_files_out_of_order(spark, odd_dir, tm
     assert len(ids) == len(set(ids)) and set(ids) == {r[0] for r in requests.select("request_id").distinct().collect()}
 
 
+def test_streams_write_few_files_and_equal_their_batch_results(spark, odd_dir, tmp_path):
+    requests = spark.read.schema(SCHEMAS["score_requests"]).parquet(os.path.join(odd_dir, "score_requests.parquet"))
+    broken = requests.limit(20).withColumns({"request_id": F.col("request_id") + 10**9, "payload": F.lit('{"inputs": [')})  # made up: cut short
+    late, folder = F.pmod(F.col("request_id"), F.lit(5)) == 0, f"{tmp_path}/in/score_requests.parquet"
+    weights = {a: 0.1 for a in ANALYTES}
+    runs = {name: StreamPaths(f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint", f"{tmp_path}/{name}-rejected") for name in ("score", "features", "traffic")}
+    for part in (requests.where(~late), requests.where(late).unionByName(requests.limit(300)).unionByName(broken)):  # late rows, and copies of earlier ones
+        part.coalesce(1).write.mode("append").parquet(folder)
+        scored = jobs.score_requests_stream(spark, f"{tmp_path}/in", runs["score"], 1.0, weights)  # the second run goes on from the checkpoint
+        features = jobs.feature_windows_stream(spark, f"{tmp_path}/in", runs["features"])
+        traffic = jobs.traffic_log_stream(spark, f"{tmp_path}/in", runs["traffic"])
+
+    valid = {(r["request_id"], r["instance_index"]): r for r in valid_instances(spark, odd_dir).collect()}
+    got = {(r["request_id"], r["instance_index"]): r["prediction"] for r in scored.collect()}
+    assert scored.count() == len(got) and got == pytest.approx({k: 1 + sum(0.1 * r[a] for a in ANALYTES) for k, r in valid.items()})
+    rejected = spark.read.parquet(runs["score"].quarantine)
+    assert rejected.where("request_id > 15900000000").count() == 20 and rejected.select("request_id", "instance_index").distinct().count() == rejected.count()
+    counts = Counter((r["model_name"], r["received_at"].date(), a) for r in valid.values() for a in ANALYTES)
+    assert {(r["endpoint"], r["day"], r["feature"]): r["n"] for r in features.collect()} == counts
+    assert traffic.agg(F.sum("n_requests")).first()[0] == requests.select("request_id").distinct().count() + 20
+
+    days = requests.select(F.to_date("received_at")).distinct().count()
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{tmp_path}/score-checkpoint-keys") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 * days
+    assert sum(f.endswith(".parquet") for _, _, names in os.walk(f"{tmp_path}/score") for f in names) <= 4
+
+
+@pytest.mark.parametrize("text, number", [("7", 7.0), (" -1.5e3 ", -1500.0), (".5", 0.5), ("7d", None), ("7f", None), ("1.D", None), ("0x1p3", None), ("seven", None), (None, None), ("Infinity", math.inf)])
+def test_only_plain_numbers_are_numbers(spark, text, number):
+    assert spark.createDataFrame([(text,)], "t string").select(plain_number(F.col("t"))).first()[0] == number
+
+
 def test_reentry_and_rollback_keep_a_live_version(spark):
     rows = [(1, "m", 1, "None", "Production", _at(0)), (2, "m", 1, "Production", "Production", _at(1)),
             (3, "m", 2, "None", "Production", _at(2)), (4, "m", 1, "Production", "Archived", _at(2)), (5, "m", 1, "Archived", "Production", _at(3))]
