@@ -47,22 +47,38 @@ class Moments:
         return self.names.index(name)
 
 
-def moments_by(df: DataFrame, names: list[str], by: list[str] = ()) -> dict[tuple, Moments]:
-    """Per-group :class:`Moments` of ``names`` (rows must be non-null in all of them)."""
+def moment_columns(names: list[str]) -> list[Column]:
+    """Aggregates from which :func:`moments_from_row` makes the :class:`Moments` of ``names``."""
     p = len(names)
     aggs = [F.count("*").alias("_n")] + [F.avg(c).alias(f"_m{i}") for i, c in enumerate(names)]
-    aggs += [F.covar_pop(names[i], names[j]).alias(f"_c{i}_{j}") for i in range(p) for j in range(i, p)]
-    rows = df.groupBy(*by).agg(*aggs).collect()
-    out = {}
-    for r in rows:
-        n = r["_n"]
-        mean = np.array([r[f"_m{i}"] for i in range(p)], dtype=float)
-        com = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                com[i, j] = com[j, i] = (r[f"_c{i}_{j}"] or 0.0) * n
-        out[tuple(r[b] for b in by)] = Moments(tuple(names), n, mean, com)
-    return out
+    return aggs + [F.covar_pop(names[i], names[j]).alias(f"_c{i}_{j}") for i in range(p) for j in range(i, p)]
+
+
+def moments_from_row(row, names: list[str]) -> Moments:
+    p, n = len(names), row["_n"]
+    com = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            com[i, j] = com[j, i] = (row[f"_c{i}_{j}"] or 0.0) * n
+    return Moments(tuple(names), n, np.array([row[f"_m{i}"] for i in range(p)], dtype=float), com)
+
+
+def moments_by(df: DataFrame, names: list[str], by: list[str] = ()) -> dict[tuple, Moments]:
+    """Per-group :class:`Moments` of ``names`` (rows must be non-null in all of them)."""
+    rows = df.groupBy(*by).agg(*moment_columns(names)).collect()
+    return {tuple(r[b] for b in by): moments_from_row(r, names) for r in rows}
+
+
+def determined(m: Moments, features: list[str]) -> bool:
+    """Whether the rows behind ``m`` determine an intercept and a weight for each feature uniquely.
+
+    Judged on correlations, so that units don't matter.
+    """
+    at = [m.index(f) for f in features]
+    spread = np.diag(m.comoment)[at] if m.n > len(features) else np.zeros(1)
+    if not (np.sqrt(spread) > 1e-9 * np.sqrt(m.n) * np.maximum(np.abs(m.mean[at]), 1e-300)).all():
+        return False
+    return bool(np.linalg.eigvalsh(m.comoment[np.ix_(at, at)] / np.sqrt(np.outer(spread, spread)))[0] > 1e-10)
 
 
 def merge(parts) -> Moments:

@@ -7,14 +7,16 @@ scoring pass joins each row to its fold's coefficients: a table of
 
 from __future__ import annotations
 
+import math
 from functools import reduce
+from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.analytes import ANALYTES
-from ..functions.hashing import hash_fold
+from ..functions.hashing import hash_fold, hash_unit
 from ..operators import metrics as M
 from ..operators.linear import Moments, merge, moments_by, ols
 from ..operators.medians import values_at_ranks
@@ -40,6 +42,42 @@ def holdout_mae_by_color(spark: SparkSession, base: str) -> DataFrame:
         F.round(F.avg(F.abs(F.col("quality") - F.lit(model.mean_label))), 6).alias("baseline_mae"))
 
 
+def poisson_weight(u: Column) -> Column:
+    """How often a row is drawn: the smallest whole number whose Poisson distribution function (mean 1) exceeds ``u``."""
+    steps = np.cumsum([math.exp(-1) / math.factorial(j) for j in range(16)]).tolist()
+    return F.transform(F.array(u), lambda x: reduce(add, [(x >= step).cast("int") for step in steps]))[0]  # `u` is computed once
+
+
+def error_ranges(errors: DataFrame, draws: int = 1000) -> DataFrame:
+    """Mean error and gain per color and overall, each with bounds that hold 95 % of ``draws`` resampled means.
+
+    A wine's weight in a draw comes from a hash of both, so all draws are one aggregate in which each
+    task adds up its own rows; nothing is resampled row by row and every run gives the same bounds.
+    """
+    weight = poisson_weight(hash_unit(F.col("sample_id"), F.col("draw")))
+    drawn = errors.select("*", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")).withColumn("w", weight).groupBy("color", "draw").agg(
+        F.sum("w").alias("w"), F.sum(F.col("w") * F.col("error")).alias("error"), F.sum(F.col("w") * F.col("gain")).alias("gain"))
+    means = M.with_all_slice(drawn).groupBy("color", "draw").agg(F.sum("w").alias("w"), F.sum("error").alias("error"), F.sum("gain").alias("gain")).where("w > 0")
+    ranges = means.groupBy("color").agg(*[F.sort_array(F.collect_list(F.col(c) / F.col("w"))).alias(f"_{c}") for c in ("error", "gain")])  # a value for each draw
+
+    def bound(c: str, fortieths: int) -> Column:
+        return F.element_at(f"_{c}", F.ceil(F.size(f"_{c}") * fortieths / 40).cast("int"))
+
+    known = M.with_all_slice(errors).groupBy("color").agg(F.count("*").alias("n"), F.avg("error").alias("mae"), F.avg("gain").alias("gain"))
+    return known.join(ranges, "color").select(
+        "color", "n", "mae", bound("error", 1).alias("mae_low"), bound("error", 39).alias("mae_high"),
+        "gain", bound("gain", 1).alias("gain_low"), bound("gain", 39).alias("gain_high"))
+
+
+def holdout_error_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """How far chance in the choice of holdout wines moves the linear model's error and its gain over the training mean."""
+    examples = Lab(spark, base).examples
+    model = linear_quality_model(examples)
+    error = F.abs(F.col("prediction") - F.col("quality"))
+    gain = F.abs(F.col("quality") - F.lit(model.mean_label)) - error
+    return error_ranges(holdout_scores(examples, model).select("sample_id", "color", error.alias("error"), gain.alias("gain")))
+
+
 def regression_metrics_by_slice(spark: SparkSession, base: str) -> DataFrame:
     _, h = _holdout(spark, base)
     return M.regression_metrics(M.with_all_slice(h), ["color"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.analytes import ANALYTES
-from ..functions.payload import checked_instances, exploded_instances, with_parsed_body
+from ..functions.payload import checked_instances, exploded_instances, plain_number, with_parsed_body
 from ..functions.timeparts import hour_start, seconds_between, week_start
 from ..operators.dedupe import once_per_key
 from ..operators.intervals import join_containing_interval
@@ -159,20 +159,25 @@ def serving_health_hourly(spark: SparkSession, base: str, accuracy: int = 10000)
                     F.col("_p")[0].alias("latency_p50"), F.col("_p")[1].alias("latency_p95"))
 
 
-def champion_challenger_compare(spark: SparkSession, base: str, close: float = 0.5) -> DataFrame:
-    use_utc(spark)
-    s = Tables(spark, base).served_predictions.where(F.col("status_code") == 200)
-    first = s.groupBy("request_id", "traffic_role").agg(
+def paired_predictions(served: DataFrame) -> DataFrame:
+    """Predictions of the primary and the shadow version for the same instance, from the first successful response of each."""
+    first = served.where(F.col("status_code") == 200).groupBy("request_id", "traffic_role").agg(
         F.min_by(F.struct("model_name", "model_version", "served_at", "predictions"), F.col("response_id")).alias("_r"))
     p = first.where(F.col("traffic_role") == "primary").select("request_id", F.col("_r").alias("_p"))
     sh = first.where(F.col("traffic_role") == "shadow").select("request_id", F.col("_r").alias("_s"))
     pairs = p.join(sh, "request_id").select(
-        F.to_date("_p.served_at").alias("day"), F.col("_p.model_name").alias("model_name"),
+        "request_id", F.col("_p.served_at").alias("served_at"), F.col("_p.model_name").alias("model_name"),
         F.col("_p.model_version").alias("primary_version"), F.col("_s.model_version").alias("shadow_version"),
-        F.explode(F.arrays_zip(F.col("_p.predictions").alias("a"), F.col("_s.predictions").alias("b"))).alias("_z"))
-    pairs = pairs.where(F.col("_z.a").isNotNull() & F.col("_z.b").isNotNull())
-    d = F.col("_z.b") - F.col("_z.a")
-    return pairs.groupBy("day", "model_name", "primary_version", "shadow_version").agg(
+        F.posexplode(F.arrays_zip(F.col("_p.predictions").alias("a"), F.col("_s.predictions").alias("b"))).alias("instance_index", "_z"))
+    return pairs.select("*", F.col("_z.a").alias("primary"), F.col("_z.b").alias("shadow")).drop("_z").where(
+        F.col("primary").isNotNull() & F.col("shadow").isNotNull())
+
+
+def champion_challenger_compare(spark: SparkSession, base: str, close: float = 0.5) -> DataFrame:
+    use_utc(spark)
+    pairs = paired_predictions(Tables(spark, base).served_predictions)
+    d = F.col("shadow") - F.col("primary")
+    return pairs.groupBy(F.to_date("served_at").alias("day"), "model_name", "primary_version", "shadow_version").agg(
         F.count("*").alias("n_pairs"), F.avg(d).alias("mean_diff"), F.avg(F.abs(d)).alias("mean_abs_diff"),
         F.avg((F.abs(d) <= close).cast("double")).alias("share_close"))
 
@@ -321,7 +326,7 @@ def version_coefficients(spark: SparkSession, lab: Lab) -> DataFrame:
     created = events.where(F.col("event_type") == "created").groupBy("model_name", "version").agg(
         F.min_by("run_id", F.struct("event_time", "event_id")).alias("run_id"))
     params = lab.tables.run_params.dropDuplicates(["run_id", "param_key"]).groupBy("run_id").agg(
-        F.max(F.when(F.col("param_key") == "reg_param", F.trim(F.col("param_value")).try_cast("double"))).alias("reg"),
+        F.max(F.when(F.col("param_key") == "reg_param", plain_number(F.trim(F.col("param_value"))))).alias("reg"),
         F.max(F.when(F.col("param_key") == "color", F.lower(F.trim(F.col("param_value"))))).alias("color"))
     # one row per registered version: the registry is a small reference table
     versions = created.join(params, "run_id", "left").collect()

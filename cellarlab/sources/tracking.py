@@ -31,16 +31,21 @@ def _append(spark: SparkSession, rows: list[tuple], name: str, root: str) -> Non
         spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(os.path.join(root, name))
 
 
+def log_runs(spark: SparkSession, root: str, runs: list[tuple[str, dict, dict]], experiment_id: int = 0, user_name: str = "cellarlab") -> list[str]:
+    """Record finished runs, each a name with parameters and final metrics, in one write per table; returns their run_ids."""
+    ids = [uuid.uuid4().hex for _ in runs]
+    now = dt.datetime.now(dt.timezone.utc)
+    named = list(zip(ids, runs, strict=True))
+    _append(spark, [(i, experiment_id, name, user_name, "FINISHED", now, now, "active", None) for i, (name, _, _) in named], "runs", root)
+    _append(spark, [(i, str(k), str(v)) for i, (_, params, _) in named for k, v in params.items()], "run_params", root)
+    _append(spark, [(i, str(k), float(v), 0, now) for i, (_, _, metrics) in named for k, v in metrics.items() if v is not None], "run_metrics", root)
+    return ids
+
+
 def log_run(spark: SparkSession, root: str, run_name: str, params: dict, metrics: dict,
             experiment_id: int = 0, user_name: str = "cellarlab") -> str:
     """Record a finished run with its parameters and final metrics; returns its run_id."""
-    run_id = uuid.uuid4().hex
-    now = dt.datetime.now(dt.timezone.utc)
-    _append(spark, [(run_id, experiment_id, run_name, user_name, "FINISHED", now, now, "active", None)], "runs", root)
-    _append(spark, [(run_id, str(k), str(v)) for k, v in params.items()], "run_params", root)
-    _append(spark, [(run_id, str(k), float(v), 0, now) for k, v in metrics.items() if v is not None],
-            "run_metrics", root)
-    return run_id
+    return log_runs(spark, root, [(run_name, params, metrics)], experiment_id, user_name)[0]
 
 
 def register_version(spark: SparkSession, root: str, model_name: str, run_id: str,
