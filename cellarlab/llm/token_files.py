@@ -12,8 +12,10 @@ what its last word has beyond the number of its ids is to be ignored.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,12 +29,20 @@ from cellarlab.llm.common import shared_folder, ship_package, staged
 
 MAGIC = b"TOKENS8\0"
 END_ID = 2
-BLOCK_IDS = 2_000_000
-KNOWN_CHUNKS = 1_000_000
+BLOCK_IDS = 200_000
+#: Blocks in a file; ids take two to four bytes each, so files stay far below what can be read as one value.
+FILE_BLOCKS = 400
+#: Bytes of text in a sorted partition.
+PARTITION_BYTES = 256_000_000
+#: Characters of texts that are encoded side by side.
+PORTION = 1_000_000
+#: Stands for a missing document id in the files.
+NO_ID = -2**63
+KNOWN_CHUNKS = 800_000
 #: Ids in a word, by selector; each takes 60 // count bits.
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 15])
 #: A space between other white space and more of it or the end: splitting there would part one run.
-INSIDE_RUN = re.compile(r"\s (?:\s|\Z)")
+INSIDE_RUN = r" (?<=\s )(?:\s|\Z)"
 
 
 def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,47 +107,53 @@ class ChunkEncoder:
     """Byte-level BPE by the tokenizers library that encodes each distinct chunk once.
 
     The pre-tokenizer never joins a space to what stands before it, so a text may be cut before any
-    space, unless that is inside a run of white space; such texts go through the library whole.
+    space, unless that is inside a run of white space; such texts go through the library whole, and
+    so do those that hold one of its special tokens.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes: each is one letter of a token's name
         self.sizes[list(vocabulary.values())] = [len(x) for x in vocabulary]
+        special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = re.compile("|".join([INSIDE_RUN, *special]))
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks, those that white space can't join to their neighbours as one text."""
-        whole = [x for x in chunks if x and x == x.strip()]
-        for at in range(0, len(whole), 2000):
-            part = whole[at:at + 2000]
-            ids = self._encode(" " + " ".join(part))
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([1 + len(x.encode()) for x in part]), "right")
-            raw, begin = ids.tobytes(), 0
-            for chunk, end in zip(part, (4 * ends).tolist(), strict=True):
-                self.known[chunk] = raw[begin:end]
-                begin = end
-        for chunk in set(chunks).difference(whole):
-            self.known[chunk] = self._encode(" " + chunk).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if INSIDE_RUN.search(text):
-            return self._encode(text).tobytes()
-        first, *chunks = text.split(" ")
-        new = list(set(chunks).difference(self.known))
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode new chunks. Punctuation behind a word is a token of its own, so words are encoded without it."""
+        ends = {x: core for x in chunks if (core := x.rstrip(string.punctuation)) != x and core[-1:].isalnum()}
+        words = chunks.difference(ends) | set(ends.values()).difference(self.known)
+        whole = [x for x in words if x and x == x.strip()]  # those that white space can't join to their neighbours go in one text
+        for at in range(0, len(whole), 5000):
+            part = whole[at:at + 5000]
+            text = " " + " ".join(part)
+            raw = self._encode([text])[0]
+            spaces = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)  # one before each chunk
+            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[np.frombuffer(raw, "<u4")]), spaces, "right")).tolist()
+            self.known.update(zip(part, [raw[i:j] for i, j in zip(cuts, [*cuts[1:], len(raw)], strict=True)], strict=True))
+        rest = list(words.difference(whole))
+        self.known.update(zip(rest, self._encode([" " + x for x in rest]), strict=True))
+        marks = list({x[len(core):] for x, core in ends.items()})
+        encoded = dict(zip(marks, self._encode(marks), strict=True))
+        self.known.update((x, self.known[core] + encoded[x[len(core):]]) for x, core in ends.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        cut = [None if self.uncut.search(x) else x.split(" ") for x in texts]
+        wanted = set(itertools.chain.from_iterable(x[1:] for x in cut if x))
+        new = wanted.difference(self.known)
         if len(self.known) + len(new) > KNOWN_CHUNKS:
             self.known.clear()
-            new = list(set(chunks))
+            new = wanted
         self._learn(new)
-        return self._encode(first).tobytes() + b"".join(map(self.known.__getitem__, chunks))
+        begun = self._encode([x[0] if x else text for x, text in zip(cut, texts, strict=True)])
+        return [first + b"".join(map(self.known.__getitem__, x[1:])) if x else first for first, x in zip(begun, cut, strict=True)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -149,9 +165,9 @@ def _encoder(path: str) -> ChunkEncoder:
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Write the ids of every text of ``docs`` under ``path``, in ascending order of ``doc_id``.
 
-    ``docs`` has ``doc_id``, without nulls, and ``text``; null counts as empty. ``end_id`` ends each
-    document. Part files are in order by their numbers; Spark commits them, so a task that is run
-    again leaves no traces.
+    ``docs`` has ``doc_id`` and ``text``; null counts as empty, and rows without an id come first. ``end_id``
+    ends each document. Files are in order by the numbers in their names, of the partition and within it;
+    their number follows the size of the texts. Spark commits them, so a task that is run again leaves no traces.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -160,23 +176,29 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         def block() -> pd.DataFrame:
             lengths = np.array([len(x) // 4 for x in encoded], np.int64)
-            ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64)
-            return pd.DataFrame({"value": [write_block(np.array(doc_ids, np.int64), ids, lengths)]})
+            return pd.DataFrame({"value": [write_block(np.array(doc_ids, np.int64), np.frombuffer(b"".join(encoded), "<u4"), lengths)]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                encoded.append(encoder.encode(text or "") + end)
-                doc_ids.append(doc_id)
-                size += len(encoded[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield block()
-                    doc_ids, encoded, size = [], [], 0
+            texts = batch["text"].fillna("")
+            for _, part in texts.groupby((texts.str.len().cumsum() // PORTION).to_numpy()):
+                for doc_id, ids in zip(batch["doc_id"][part.index], encoder.encode(part.tolist()), strict=True):
+                    encoded.append(ids + end)
+                    doc_ids.append(doc_id)
+                    size += len(encoded[-1]) // 4
+                    if size >= BLOCK_IDS:
+                        yield block()
+                        doc_ids, encoded, size = [], [], 0
         if encoded:
             yield block()
 
-    ship_package(docs.sparkSession)
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(blocks, "value binary").select(F.col("value").cast("string")).write.option("compression", "none").text(path)
+    spark = docs.sparkSession
+    ship_package(spark)
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
+    ordered = rows.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInPandas(blocks, "value binary").select(F.col("value").cast("string")).write.option("compression", "none").option(
+        "maxRecordsPerFile", FILE_BLOCKS).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -195,12 +217,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     before += int(ends[-1])
 
     ship_package(spark)
-    part = F.regexp_extract(F.col("path"), r"part-(\d+)", 1).cast("long").alias("part")
+    # the number of the partition, then that of the file within it
+    numbers = [F.regexp_extract("path", r"part-(\d+)-.*-c(\d+)[^/]*$", i).cast("long") for i in (1, 2)]
+    part = (numbers[0] * 1_000_000 + numbers[1]).alias("part")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select(part, "content")
     found = staged(files.mapInPandas(documents, "part long, doc_id long, before long, n_tokens long, ids_crc32 long"), "token-index")
     totals = found.groupBy("part").agg(F.sum("n_tokens").alias("ids"))
     offsets = totals.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("offset"))
-    return found.join(offsets, "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    return found.join(offsets, "part").select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:

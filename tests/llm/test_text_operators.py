@@ -117,12 +117,15 @@ def test_pieces_equal_the_library(spark, corpus):
         assert row["decoded"] == text.replace("▁", " ") and row["n_pieces"] == len(row["ids"])
 
 
-def test_token_files_give_back_all_ids(spark, tmp_path, corpus):
+def test_token_files_give_back_all_ids(spark, tmp_path, corpus, monkeypatch):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(token_files, "FILE_BLOCKS", 1)  # several files in a partition
+    monkeypatch.setattr(token_files, "PARTITION_BYTES", 10**9)
+    corpus = [*corpus, "one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>b c", " ".join(f"word{i}" for i in range(90_000)), " ".join(f"word{i}" for i in range(90_000))]
+
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     token_files.write_token_files(frame(spark, corpus).orderBy("text"), f"file://{tmp_path}/files", path)
     start, want = 0, []
     for i, text in enumerate(corpus):
@@ -130,6 +133,14 @@ def test_token_files_give_back_all_ids(spark, tmp_path, corpus):
         want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert sorted(map(tuple, token_files.read_token_files(spark, f"file://{tmp_path}/files").collect())) == want
+    assert max(Counter(re.findall(r"part-(\d+)", " ".join(x for x in os.listdir(f"{tmp_path}/files") if x.startswith("part")))).values()) > 1
+
+
+def test_token_files_of_documents_without_an_id(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = spark.createDataFrame([(None, "b"), (2**60 + 1, "a"), (3, None)], "doc_id long, text string")
+    token_files.write_token_files(rows, f"file://{tmp_path}/files", path)
+    assert [(r["doc_id"], r["start"]) for r in token_files.read_token_files(spark, f"file://{tmp_path}/files").orderBy("start").collect()] == [(None, 0), (3, 2), (2**60 + 1, 3)]
 
 
 def test_packing_round_trip():
