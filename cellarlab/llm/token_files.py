@@ -48,11 +48,15 @@ INSIDE_RUN = r" (?<=\s )(?:\s|\Z)"
 def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of concatenated sequences, and the offset of each sequence's first word."""
     ids = ids.astype(np.uint32)
-    selector, widest = np.zeros(len(ids), np.uint8), ids.copy()
+    fits = np.zeros(len(ids), np.uint8)  # the largest selector that leaves each id room
+    for count in COUNTS[1:].tolist():
+        fits += ids < 1 << (60 // count)
+    selector, least = np.zeros(len(ids), np.uint8), fits.copy()
     for count in range(2, int(COUNTS[-1]) + 1):
-        widest[:1 - count] = np.maximum(widest[:1 - count], ids[count - 1:])  # of the next `count` ids
+        least[:1 - count] = np.minimum(least[:1 - count], fits[count - 1:])  # of the next `count` ids
         if count in COUNTS:
-            selector[widest < 1 << (60 // count)] = np.searchsorted(COUNTS, count)
+            s = np.uint8(np.searchsorted(COUNTS, count))
+            np.maximum(selector, (least >= s) * s, out=selector)
     ends = np.cumsum(lengths)
     steps = np.minimum(COUNTS[selector], np.repeat(ends, lengths) - np.arange(len(ids))).astype(np.uint8).tobytes()
     found, at = [], 0
@@ -146,14 +150,14 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [None if self.uncut.search(x) else x.split(" ") for x in texts]
-        wanted = set(itertools.chain.from_iterable(x[1:] for x in cut if x))
-        new = wanted.difference(self.known)
+        chunks = [x[1:] if x else [] for x in cut]
+        new = set(itertools.filterfalse(self.known.__contains__, itertools.chain.from_iterable(chunks)))
         if len(self.known) + len(new) > KNOWN_CHUNKS:
             self.known.clear()
-            new = wanted
+            new = set(itertools.chain.from_iterable(chunks))
         self._learn(new)
         begun = self._encode([x[0] if x else text for x, text in zip(cut, texts, strict=True)])
-        return [first + b"".join(map(self.known.__getitem__, x[1:])) if x else first for first, x in zip(begun, cut, strict=True)]
+        return [first + b"".join(map(self.known.__getitem__, x)) for first, x in zip(begun, chunks, strict=True)]
 
 
 @functools.lru_cache(maxsize=1)
