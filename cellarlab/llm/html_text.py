@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlab.llm.common import ship_package, staged
@@ -18,6 +18,9 @@ SKIPPED = set("head script style noscript template nav footer aside form button
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption article main".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+ITEMS = set("li dt dd".split())
+#: What a block of an article is to it: a heading stays if kept text follows it, an item always.
+PLAIN, HEADING, ITEM = 0, 1, 2
 #: Whole names in class, id or role that mark an element as no part of the article.
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent "
@@ -34,9 +37,9 @@ FEWEST_PAGES = 4
 
 
 class Page(HTMLParser):
-    """Blocks of text of one page, each with the path of its element and how it is marked up.
+    """Blocks of text of one page, each with its node and how it is marked up.
 
-    Paths have tags and classes, without what differs from page to page: ids, classes with digits,
+    Nodes are numbers made of the tags and classes on the way to an element, without what differs from page to page: ids, classes with digits,
     and the classes of the body and the article, which tell of their number, topic or author.
     Marked elements are left out, except around ``main`` or an article with the page's title. An id
     that repeats a heading below it is an anchor and marks nothing.
@@ -44,23 +47,25 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, bool, tuple[int, ...], tuple[int, ...]]] = []  # tag, path, skipped, in an article, marks, those around the article
+        self.stack: list[tuple[str, int, bool, bool, tuple[int, ...], tuple[int, ...]]] = []  # tag, node, skipped, in an article, marks, those around the article
         self.anchors: list[str] = []  # for each mark, the id that alone makes it
         self.void: set[int] = set()  # marks that don't count
-        self.found: list[tuple[tuple[str, bool, bool, str], tuple[int, ...]]] = []
+        self.found: list[tuple[tuple[int, bool, bool, int, str], tuple[int, ...]]] = []
+        self.items = 0  # list items that are open
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self._flush()
-        #: path, in an article, prose, text
+        #: node, in an article, prose, kind, text
         self.blocks = [block for block, marks in self.found if self.void.issuperset(marks)]
 
     def _flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            tag, path, _, inside, marks, _ = next((x for x in reversed(self.stack) if x[0] not in INLINE), ("", "", False, False, (), ()))
-            self.found.append(((path, inside, tag in PROSE, text), marks))
+            tag, node, _, inside, marks, _ = next((x for x in reversed(self.stack) if x[0] not in INLINE), ("", 0, False, False, (), ()))
+            kind = ITEM if self.items else HEADING if tag in HEADINGS else PLAIN
+            self.found.append(((node, inside, tag in PROSE, kind, text), marks))
             if marks and tag in HEADINGS:
                 title = re.findall(r"[^\W_]+", text.lower())
                 self.void.update(m for m in marks if re.findall(r"[^\W_]+", self.anchors[m]) == title)
@@ -68,6 +73,7 @@ class Page(HTMLParser):
     def _pop(self, index: int) -> None:
         if any(x[0] not in INLINE for x in self.stack[index:]):
             self._flush()
+        self.items -= sum(x[0] in ITEMS for x in self.stack[index:])
         del self.stack[index:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -86,7 +92,7 @@ class Page(HTMLParser):
                     break
                 if self.stack[i][0] in SCOPES.get(tag, ()) or tag not in SCOPES and self.stack[i][0] not in INLINE:
                     break
-        _, above, skipped, inside, marks, around = self.stack[-1] if self.stack else ("", "", False, False, (), ())
+        _, above, skipped, inside, marks, around = self.stack[-1] if self.stack else ("", 0, False, False, (), ())
         values = {k: v or "" for k, v in reversed(attrs)}
         named = " ".join(values[k] for k in ("class", "id", "role") if k in values)
         if tag == "main":
@@ -107,7 +113,8 @@ class Page(HTMLParser):
         alike = [] if article or tag in ("html", "body") else [c for c in values.get("class", "").split() if not re.search("[0-9]", c)]
         if article and not inside:
             around = self.stack[-1][4] if self.stack else ()
-        self.stack.append((tag, "/".join([above, ".".join([tag, *alike])]), skipped, inside or article, marks, around))
+        self.items += tag in ITEMS
+        self.stack.append((tag, 0 if skipped else _number(f"{above}/{'.'.join([tag, *alike])}"), skipped, inside or article, marks, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -127,20 +134,20 @@ def _number(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def candidate_blocks(html: str) -> list[tuple[int, int, int, bool, bool, bool, str]]:
+def candidate_blocks(html: str) -> list[tuple[int, int, int, bool, bool, bool, int, str]]:
     """Blocks that the markup doesn't rule out: node, presentation, content at that node, whether it is
-    prose of an article, whether the node and the content are new on the page, and text.
+    prose of an article, whether the node and the content are new on the page, kind, and text.
 
     If a page marks its article, only that counts.
     """
     blocks = Page(html).blocks
-    if any(inside for _, inside, _, _ in blocks):
+    if any(x[1] for x in blocks):
         blocks = [x for x in blocks if x[1]]
-    shape = ["", ""] + [path for path, _, _, _ in blocks] + [""]
+    shape = [0, 0] + [x[0] for x in blocks] + [0]
     out, seen = [], set()
-    for i, (path, inside, prose, text) in enumerate(blocks):
-        node, content = _number(path), _number(f"{path}|{text}")
-        out.append((node, _number(f"{shape[i + 1]}|{shape[i + 3]}"), content, inside and prose, node not in seen, content not in seen, text))
+    for i, (node, inside, prose, kind, text) in enumerate(blocks):
+        content = _number(f"{node}|{text}")
+        out.append((node, _number(f"{shape[i + 1]}|{shape[i + 3]}"), content, inside and prose, node not in seen, content not in seen, kind, text))
         seen |= {node, content}
     return out
 
@@ -158,10 +165,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     The pages of a host are merged into one tree of elements; pages with the same text count once. A
     text at a node is as important as the share of the node's pages that lack it, and is removed
-    where that is low, inside articles too. A node is as important as its text or its surroundings
+    where that is low. Articles lose such texts at their start and end only, never list items, and
+    headings only where no kept text follows. A node is as important as its text or its surroundings
     vary between the pages. Where that is low, all blocks are removed but the prose of articles. A
     block's white space becomes single spaces, and blocks are joined by line feeds. Null and empty
-    pages have the empty text.
+    pages have the empty text. Repeated rows are repeated in the result and count as one page.
     """
     ship_package(pages.sparkSession)
 
@@ -169,12 +177,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                found = [[dict(zip(("node", "style", "content", "prose", "new_node", "new_content", "text"), b, strict=True)) for b in candidate_blocks(x or "")] for x in part["html"]]
+                found = [[dict(zip(("node", "style", "content", "prose", "new_node", "new_content", "kind", "text"), b, strict=True)) for b in candidate_blocks(x or "")] for x in part["html"]]
                 yield part.drop(columns="html").assign(page=[_number(" ".join(str(b["content"]) for b in x)) for x in found], blocks=found)
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z]+://([^/:?#]+)", 1))
     parsed = staged(pages.select("page_id", "url", host.alias("host"), "html").mapInPandas(
-        parse, "page_id long, url string, host string, page long, blocks array<struct<node:long,style:long,content:long,prose:boolean,new_node:boolean,new_content:boolean,text:string>>"), "page-blocks")
+        parse, "page_id long, url string, host string, page long, blocks array<struct<node:long,style:long,content:long,prose:boolean,new_node:boolean,new_content:boolean,kind:int,text:string>>"), "page-blocks")
 
     parts = ("node", "style", "content", "prose", "new_node", "new_content")
     shapes = F.transform("blocks", lambda b: F.struct(*[b[x].alias(x) for x in parts]))
@@ -192,7 +200,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
         F.collect_list("id").alias("removed")), "low-nodes")
 
     low_ids = F.coalesce("removed", F.array().cast("array<long>"))
-    kept = F.filter("blocks", lambda b: ~F.array_contains(low_ids, b["content"]) & (b["prose"] | ~F.array_contains(low_ids, b["node"])))
+
+    def low(b: Column) -> Column:
+        return F.array_contains(low_ids, b["content"]) | ~b["prose"] & F.array_contains(low_ids, b["node"])
+
+    stays = F.transform("blocks", lambda b: ~low(b) | b["prose"] & (b["kind"] == ITEM))
+    opens = F.transform("blocks", lambda b: ~low(b) | b["prose"] & (b["kind"] != PLAIN))
+    # an article's repeated texts go before its first heading, item or text of its own, and behind its last item or text
+    bounds = F.struct((F.array_position(opens, True) - 1).alias("first"), (F.size("blocks") - F.array_position(F.reverse(stays), True)).alias("last"), F.array_contains(stays, True).alias("any"))
+    kept = F.transform(F.array(bounds), lambda at: F.filter("blocks", lambda b, i: ~low(b) | b["prose"] & at["any"] & (i >= at["first"]) & (i <= at["last"])))[0]
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return parsed.join(removed, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

@@ -343,3 +343,19 @@ def test_empty_tables(spark):
     target = f"{common.shared_folder(spark)}/no-tokens"
     token_files.write_token_files(empty, target, os.path.join(path, "byte_bpe_50k.json"))
     assert token_files.read_token_files(spark, target).isEmpty()
+
+
+def test_articles_keep_headings_and_items_that_all_pages_share(spark):
+    notice = "<p>All recipes of this site may be cooked at home but not sold.</p>"
+    pages = [f"<html><body><article><h1>Soup {i}</h1><p>Soup number {i} is warm.</p><h2>Ingredients</h2><ul><li>Salt</li><li>{i} carrots</li></ul>"
+             f"<h2>Method</h2><p>Boil for {i} minutes.</p>{notice}</article></body></html>" for i in range(8)]
+    rows = [(i, "https://soup.example/x", page) for i, page in enumerate(pages)] + [(7, "https://soup.example/x", pages[7]), (8, None, None)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = [(i, f"Soup {i}\nSoup number {i} is warm.\nIngredients\nSalt\n{i} carrots\nMethod\nBoil for {i} minutes.") for i in range(8)]
+    assert sorted((r["page_id"], r["text"]) for r in got) == sorted([*want, want[7], (8, "")])
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_deeply_nested_pages_are_read(spark):
+    page = "<div>" * 20_000 + "text" + "</div>" * 20_000
+    assert [x[-1] for x in html_text.candidate_blocks(page)] == ["text"]
