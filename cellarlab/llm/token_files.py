@@ -42,7 +42,7 @@ KNOWN_CHUNKS = 800_000
 #: Ids in a word, by selector; each takes 60 // count bits.
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 15])
 #: A space between other white space and more of it or the end: splitting there would part one run.
-INSIDE_RUN = r" (?<=\s )(?:\s|\Z)"
+INSIDE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
 
 def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +118,7 @@ class ChunkEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes: each is one letter of a token's name
         self.sizes[list(vocabulary.values())] = [len(x) for x in vocabulary]
-        special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.uncut = re.compile("|".join([INSIDE_RUN, *special]))
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -145,7 +144,7 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [None if self.uncut.search(x) else x.split(" ") for x in texts]
+        cut = [None if INSIDE_RUN.search(x) or any(s in x for s in self.special) else x.split(" ") for x in texts]
         wanted = set(itertools.chain.from_iterable(x[1:] for x in cut if x))
         new = wanted.difference(self.known)
         if len(self.known) + len(new) > KNOWN_CHUNKS:
