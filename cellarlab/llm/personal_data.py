@@ -7,8 +7,10 @@ from spans that the patterns find, and from looser spellings of them.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +22,14 @@ from cellarlab.llm.common import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),  # no number is tried again from its middle
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: An e-mail address is what stands before an at sign, of these characters, and a domain.
+LOCAL = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+GAP = re.compile(r"[ \n\t]")
 TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|\s+|.", re.DOTALL)
 SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]")
 #: A word before an at sign that stands alone, and what follows one: a word, and further ones after spaced dots.
@@ -48,14 +53,26 @@ def _holds(kind: str, text: str) -> bool:
         return all(len(x.lstrip("0")) <= 3 and int(x[-3:]) <= 255 for x in text.split("."))
     if kind == "card":
         return 14 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 10 <= len(digits) <= 15
+    return 10 <= len(digits) <= 15
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses from left to right, searched from their at signs, so that long runs of letters are read once."""
+    low, at = 0, text.find("@")
+    while at >= 0:
+        begin = low + len(text[low:at].rstrip(LOCAL))
+        domain = DOMAIN.match(text, at) if begin < at else None
+        low = domain.end() if domain else at + 1
+        if domain:
+            yield begin, low
+        at = text.find("@", low)
 
 
 def strict_spans(text: str) -> list[Span]:
     """Start, end and kind of all matches of the patterns that hold, by start, then kind."""
-    found = []
+    found = [(a, b, KINDS.index("email")) for a, b in _emails(text)]
     for order, kind in enumerate(KINDS):
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if kind == "email" or kind == "phone" and "+" not in text:
             continue
         found += [(m.start(), m.end(), order) for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
@@ -70,8 +87,8 @@ def regions(text: str) -> list[tuple[int, int]]:
     at = 0
     while m := SIGN.search(text, at):
         begin = max(text.rfind(x, at, m.start()) for x in " \n\t") + 1 or at
-        ends = [e for x in " \n\t" if (e := text.find(x, m.start())) >= 0]
-        at = min(ends, default=len(text))
+        gap = GAP.search(text, m.start())
+        at = gap.start() if gap else len(text)
         if not m[0].isdigit():
             if begin == m.start() and (word := WORD_BEFORE.search(text[max(0, begin - 65):begin])):
                 begin -= len(word[0])
@@ -152,7 +169,10 @@ class SpanField:
     def best(self, text: str, taken: list[tuple[int, int]]) -> list[Span]:
         """The spans of the best cut that leave the taken stretches alone."""
         edges = [m.start() for m in TOKEN.finditer(text)] + [len(text)]
-        free = [not any(a < edges[i + 1] and edges[i] < b for a, b in taken) for i in range(len(edges) - 1)]
+        free = [True] * (len(edges) - 1)
+        for a, b in taken:
+            for i in range(max(0, bisect.bisect_right(edges, a) - 1), min(bisect.bisect_left(edges, b), len(free))):
+                free[i] = False
         top: list[tuple[float, int, int]] = [(0.0, 0, -1)] + [(-np.inf, 0, -1)] * (len(edges) - 1)
         for i in range(len(edges) - 1):
             top[i + 1] = max(top[i + 1], (top[i][0], i, -1))
@@ -235,7 +255,8 @@ def find_personal_data(docs: DataFrame, field: SpanField) -> DataFrame:
                     while first < len(base) and base[first][1] <= a and base[first][0] < a:
                         first += 1
                     taken = []
-                    for x, y, _ in base[first:]:
+                    for i in range(first, len(base)):
+                        x, y, _ = base[i]
                         if x >= b:
                             break
                         taken.append((x - a, y - a))

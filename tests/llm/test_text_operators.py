@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -359,3 +360,38 @@ def test_articles_keep_headings_and_items_that_all_pages_share(spark):
 def test_deeply_nested_pages_are_read(spark):
     page = "<div>" * 20_000 + "text" + "</div>" * 20_000
     assert [x[-1] for x in html_text.candidate_blocks(page)] == ["text"]
+
+
+def plain_personal_data(text):
+    """Start, end and kind of what the patterns of the four kinds find, each tried at every character."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+    found = []
+    for order, (kind, pattern) in enumerate(patterns.items()):
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m[0] if c in "0123456789"]
+            total = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+            if {"email": True, "ip": kind == "ip" and all(int(x) <= 255 for x in m[0].split(".")), "card": 14 <= len(digits) <= 19 and total % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]:
+                found.append((m.start(), order, m.end(), kind))
+    return [(a, b, kind) for a, _, b, kind in sorted(found)]
+
+
+def test_strict_spans_equal_the_plain_patterns(spark):
+    random = np.random.default_rng(9)  # all addresses and numbers are made up
+    parts = ["a@b.c", "_d@e.f", "@", "x", ".", "1.2.3.4", "300.1.1.1", "12", " ", "+351 912 345 678", "4111 1111 1111 1111", "-", "q.w%e@r-t.y.z", "\n", "(at)", "7", "+"]
+    texts = ["".join(random.choice(parts, random.integers(0, 14))) for _ in range(3000)]
+    for text in texts:
+        assert personal_data.strict_spans(text) == plain_personal_data(text), text
+    rows = personal_data.find_personal_data(frame(spark, [*texts[:200], None]), personal_data.SpanField()).collect()
+    for r, text in zip(sorted(rows, key=lambda r: r["doc_id"]), [*texts[:200], ""], strict=True):
+        written = ",".join(f"{kind}:{a}:{b}" for a, b, kind in plain_personal_data(text))
+        assert r["base_sha256"] == hashlib.sha256(written.encode()).hexdigest()
+
+
+def test_personal_data_takes_time_in_proportion_to_the_text():
+    field, begun = personal_data.SpanField(), time.process_time()
+    for text in ("a" * 1_000_000 + " x@y.z", "7" * 300_000, ",".join(["10.20.30.40"] * 20_000)):
+        base = personal_data.strict_spans(text)
+        for a, b in personal_data.regions(text):
+            field.best(text[a:b], [(x - a, y - a) for x, y, _ in base if a <= x < b])
+    assert time.process_time() - begun < 60
