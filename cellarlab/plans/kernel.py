@@ -78,6 +78,13 @@ def score_series(rows: DataFrame, mean: float, weights: np.ndarray, features: li
     return rows.withColumn("prediction", F.pandas_udf(predict, "double")(*features))
 
 
+def named_coefficients(mean: float, weights: np.ndarray, stats: dict[str, tuple[float, float]]) -> list[tuple[str, float]]:
+    """All that scoring needs, by name: the mean, a weight for each product of terms, and how the terms were scaled."""
+    names = ["intercept"] + ["*".join(TERMS[i] for i in term) or "1" for term in series_terms(len(TERMS), DEGREE)]
+    scales = [(f"{kind} of {t}", float(v or 0.0)) for t, (m, s) in stats.items() for kind, v in (("mean", m), ("deviation", s))]
+    return [*zip(names, [mean, *map(float, weights)], strict=True), *scales]
+
+
 def fit_kernel_quality(spark: SparkSession, base: str) -> DataFrame:
     """Holdout predictions. Logs a run and registers the model's weights if a run log is set."""
     examples = with_is_red(Lab(spark, base).examples)
@@ -89,8 +96,6 @@ def fit_kernel_quality(spark: SparkSession, base: str) -> DataFrame:
     if root:
         params = {"model_type": "gaussian_kernel", "width": WIDTH, "penalty": PENALTY, "degree": DEGREE, "features": ",".join(TERMS)}
         run = log_run(spark, root, "quality_kernel", params, _holdout_regression_metrics(out))
-        names = ["intercept"] + ["*".join(TERMS[i] for i in term) or "1" for term in series_terms(len(TERMS), DEGREE)]
-        scales = [(f"{kind} of {t}", float(v or 0.0)) for t, (m, s) in stats.items() for kind, v in (("mean", m), ("deviation", s))]
-        coefficients = [*zip(names, [mean, *map(float, weights)], strict=True), *scales]
-        register_version(spark, root, "wine-quality-kernel", run, spark.createDataFrame(coefficients, "term string, coefficient double"))
+        coefficients = spark.createDataFrame(named_coefficients(mean, weights, stats), "term string, coefficient double")
+        register_version(spark, root, "wine-quality-kernel", run, coefficients)
     return out

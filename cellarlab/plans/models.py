@@ -158,12 +158,20 @@ def fit_good_wine_mlp(spark: SparkSession, base: str, hidden: tuple[int, ...] =
     return out
 
 
+def forest(num_trees: int = 50, max_depth: int = 6, seed: int = 5) -> Pipeline:
+    return Pipeline(stages=_assembler() + [RandomForestRegressor(
+        featuresCol="features", labelCol="quality", numTrees=num_trees, maxDepth=max_depth, seed=seed)])
+
+
+def boosted_trees(max_iter: int = 50, max_depth: int = 4, step_size: float = 0.1, seed: int = 5) -> Pipeline:
+    return Pipeline(stages=_assembler() + [GBTRegressor(
+        featuresCol="features", labelCol="quality", maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed)])
+
+
 def fit_quality_forest(spark: SparkSession, base: str, num_trees: int = 50, max_depth: int = 6,
                        seed: int = 5) -> DataFrame:
     train, test = _split(spark, base)
-    rf = RandomForestRegressor(featuresCol="features", labelCol="quality", numTrees=num_trees, maxDepth=max_depth,
-                               seed=seed)
-    model = Pipeline(stages=_assembler() + [rf]).fit(train)
+    model = forest(num_trees, max_depth, seed).fit(train)
     train.unpersist()
     out = model.transform(test).select("sample_id", "prediction", "quality")
     if tracking_dir(spark):
@@ -176,9 +184,7 @@ def fit_quality_forest(spark: SparkSession, base: str, num_trees: int = 50, max_
 def fit_quality_gbt(spark: SparkSession, base: str, max_iter: int = 50, max_depth: int = 4, step_size: float = 0.1,
                     seed: int = 5) -> DataFrame:
     train, test = _split(spark, base)
-    gbt = GBTRegressor(featuresCol="features", labelCol="quality", maxIter=max_iter, maxDepth=max_depth,
-                       stepSize=step_size, seed=seed)
-    model = Pipeline(stages=_assembler() + [gbt]).fit(train)
+    model = boosted_trees(max_iter, max_depth, step_size, seed).fit(train)
     train.unpersist()
     out = model.transform(test).select("sample_id", "prediction", "quality")
     if tracking_dir(spark):

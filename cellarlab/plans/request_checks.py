@@ -1,5 +1,6 @@
 """Whether served requests and models can be trusted: wines unlike the training data, callers whose
-values differ from the lab's, and challengers that do better than the live model."""
+values differ from the lab's, challengers that do better than the live model, and responses that
+should not have been given."""
 
 from __future__ import annotations
 
@@ -11,8 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.analytes import ANALYTES, is_finite
+from ..operators.intervals import join_containing_interval
 from ..operators.linear import Moments, determined, moments_by
+from ..session import use_utc
+from ..sources.tables import Tables
 from .examples import Lab
+from .registry import intervals_from_events
 from .serving import distinct_requests, paired_predictions, request_instances
 
 REGRESSION_MODELS = ["wine-quality", "wine-quality-white"]
@@ -104,3 +109,41 @@ def challenger_promotion_test(spark: SparkSession, base: str) -> DataFrame:
     pairs = pairs.where(known & is_finite(F.col("primary")) & is_finite(F.col("shadow")))
     wines = request_instances(distinct_requests(lab.tables.score_requests)).select("request_id", "instance_index", "sample_id")
     return promotion_test(pairs.join(wines, ["request_id", "instance_index"]).join(lab.labels.select("sample_id", "quality"), "sample_id"))
+
+
+# ---------------------------------------------------------------- responses that should not have been given
+
+def response_problems(served: DataFrame, requests: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Successful responses with what is wrong with each, in alphabetical order; those without a problem are left out.
+
+    ``requests`` may hold retries. A body that can't be parsed has no instances, and a response to an
+    unknown request is only judged by its version.
+    """
+    once = distinct_requests(requests)
+    checked = request_instances(once).groupBy("request_id").agg(
+        F.count("instance_index").alias("_instances"), F.count_if(~F.col("valid")).alias("_invalid"))
+    # a body can be a list without instances, so requests are joined beside their instances
+    known = once.select("request_id", F.col("endpoint").alias("_endpoint")).join(checked, "request_id", "left")
+    stage = F.when(F.col("traffic_role") == "shadow", "Staging").otherwise("Production")
+    responses = served.where(F.col("status_code") == 200).withColumn("_live", F.struct("model_name", stage.alias("stage")))
+    live = intervals.select(F.struct("model_name", "stage").alias("_of"), F.col("version").alias("_version"), "valid_from", "valid_to")
+    judged = join_containing_interval(responses, live, "_live", "_of", "served_at").join(known, "request_id", "left")
+
+    answered = F.col("_endpoint").isNotNull()
+    given = F.coalesce(F.size("predictions"), F.lit(0))
+    tests = {
+        "invalid_input": answered & (F.coalesce("_invalid", F.lit(0)) > 0),
+        "other_model": answered & (F.col("model_name") != F.col("_endpoint")),
+        "unknown_request": ~answered,
+        "version_not_live": ~F.coalesce(F.col("model_version") == F.col("_version"), F.lit(False)),
+        "wrong_count": answered & (given != F.coalesce("_instances", F.lit(0))),
+    }
+    problems = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()]))
+    return judged.select("response_id", "request_id", "model_name", "model_version", "traffic_role", "served_at",
+                         problems.alias("problems")).where(F.size("problems") > 0)
+
+
+def audit_served_predictions(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    t = Tables(spark, base)
+    return response_problems(t.served_predictions, t.score_requests, intervals_from_events(t.registry_events))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.analytes import is_finite
@@ -115,3 +115,48 @@ def search_run_summary(spark: SparkSession, base: str) -> DataFrame:
         best.alias("_b"))
     return g.select("run_id", "n_children", "n_finished_children", F.col("_b.run_id").alias("best_child_run_id"),
                     F.col("_b._mae").alias("best_child_mae"))
+
+
+# ---------------------------------------------------------------- what parameters explain
+
+def same_value(text: Column) -> Column:
+    """``text`` in a form that equal parameter values share: trimmed and in lower case, numbers as their digits and power of ten.
+
+    Numbers are never rounded, so long seeds stay apart: ``0.10`` is ``1e-1``, ``-20`` is ``-2e1``.
+    """
+    plain = F.lower(F.trim(text))
+    number = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:e([+-]?[0-9]+))?$"
+    fraction, exponent = F.regexp_extract(plain, number, 3), F.regexp_extract(plain, number, 4)
+    digits = F.concat(F.regexp_extract(plain, number, 2), fraction)
+    short = F.regexp_replace(digits, "0+$", "")
+    power = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("bigint")) - F.length(fraction) + F.length(digits) - F.length(short)
+    sign = F.when(F.regexp_extract(plain, number, 1) == "-", "-").otherwise("")
+    size = F.when(short == "", F.lit("0")).otherwise(F.concat(sign, F.regexp_replace(short, "^0+", ""), F.lit("e"), power.cast("string")))
+    return F.when(plain.rlike(number) & plain.rlike(r"^[+-]?\.?[0-9]"), F.coalesce(size, plain)).otherwise(plain)
+
+
+def explained_by_parameters(errors: DataFrame, params: DataFrame) -> DataFrame:
+    """Per experiment and parameter, the share of the runs' variance in ``mae`` that its values explain.
+
+    Both variances are divided by their degrees of freedom, so a parameter with many values gains
+    nothing from their number. ``errors`` has ``run_id, experiment_id, mae``. Runs are reduced to a row
+    for each value before anything is joined.
+    """
+    keys = ["experiment_id", "param_key"]
+    rows = params.dropDuplicates(["run_id", "param_key"]).join(errors, "run_id").select(*keys, same_value(F.col("param_value")).alias("value"), "mae")
+    n = F.count("mae")
+    within = rows.groupBy(*keys, "value").agg((F.var_pop("mae") * n).alias("w")).groupBy(*keys).agg(
+        F.count("*").alias("n_values"), F.sum("w").alias("w"))
+    total = rows.groupBy(*keys).agg(n.alias("n_runs"), (F.var_pop("mae") * n).alias("t"), (F.min("mae") < F.max("mae")).alias("differ"))
+    left = (F.col("w") / (F.col("n_runs") - F.col("n_values"))) / (F.col("t") / (F.col("n_runs") - 1))
+    return total.join(within, keys).where("n_values > 1").select(
+        *keys, "n_runs", "n_values", F.when(F.col("differ") & (F.col("n_runs") > F.col("n_values")), 1 - left).alias("explained"))
+
+
+def parameter_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Which parameters made finished runs better or worse, by their final mean absolute error."""
+    use_utc(spark)
+    t = Tables(spark, base)
+    final = metric_summary(t.run_metrics.where(F.col("metric_key") == "mae")).where("latest IS NOT NULL").select("run_id", F.col("latest").alias("mae"))
+    finished = t.runs.where((F.col("status") == "FINISHED") & (F.col("lifecycle_stage") == "active")).select("run_id", "experiment_id")
+    return explained_by_parameters(finished.join(final, "run_id"), t.run_params)
