@@ -252,6 +252,41 @@ def test_wrapped_licenses(spark):
     assert got == {path: (path.split("/")[0] if "/" in path else "MIT", "inherited" if "src" in path else "notice") for path, _ in files}
 
 
+BSD_2 = WRAPPED["BSD-3-Clause"].split("3. Neither")[0]
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+SIMILAR = [
+    ("BSD-2-Clause", BSD_2), ("BSD-3-Clause", WRAPPED["BSD-3-Clause"].replace("the copyright holder", "Example Inc.")),
+    (None, "3. Neither" + WRAPPED["BSD-3-Clause"].split("3. Neither")[1]),
+    ("ISC", ISC), ("0BSD", ISC.split(", provided")[0] + "."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at\nhttps://www.eclipse.org/legal/epl-2.0/"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use it."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-Non Commercial-Share Alike 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"), ("CC-BY-NC-ND-4.0", "This work is licensed under CC BY-NC-ND 4.0."),
+    (None, "This work is not licensed under a Creative Commons Attribution 4.0 International License."), (None, "It isn't licensed under CC BY 4.0."),
+    (None, "This work is licensed under a Creative Commons Attribution 3.0 International License."), ("Apache-2.0", "Licensed under the Apache License, Version 2"),
+]
+
+
+def test_similar_licenses_are_told_apart(spark):
+    files = [(str(i), text) for i, (_, text) in enumerate(SIMILAR)]
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert [got[str(i)] for i in range(len(SIMILAR))] == [name for name, _ in SIMILAR]
+
+
+def test_licenses_of_long_texts_and_empty_tables(spark):
+    long = "word " * 400_000 + "\nReleased under the MIT License.\n" + "x" * 1_000_000
+    files = spark.createDataFrame([("a", long, 1), ("a", long, 2), ("b", "", 3)], "path string, text string, license int")
+    assert sorted((r["path"], r["license"] or "") for r in licenses.scan_licenses(files).collect()) == [("a", "MIT"), ("a", "MIT"), ("b", "")]
+    assert licenses.scan_licenses(files.limit(0)).count() == 0
+
+
 def main_text(html):
     return [text for *_, text in html_text.candidate_blocks(html)]
 
