@@ -56,15 +56,20 @@ def place(df: DataFrame, *keys: str, shards: int = SHARDS, slots: int = SLOTS) -
     return placed.withColumn("slot", F.col("__slot")).withColumn("shard", F.col("__shard")).drop("__slot", "__shard")
 
 
-def write_shards(placed: DataFrame, path: str, files_per_shard: int = 1, spread: Column | None = None) -> None:
-    """Write placed rows as Parquet, one folder per shard with up to ``files_per_shard`` files.
+def write_shards(placed: DataFrame, path: str, files_per_shard: int | None = None, spread: Column | None = None) -> None:
+    """Write placed rows as Parquet, one folder per shard.
 
-    ``spread`` deals a shard's rows over its files, by default by the hash of all columns.
+    By default a shard gets as many files as its data needs: Spark splits what is larger than its advisory
+    partition size over several tasks, so no task grows with a shard. ``files_per_shard`` sets the most
+    files instead; then ``spread`` deals a shard's rows over them, by default by the hash of all columns.
     """
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in placed.columns]) if spread is None else spread
-    dealt = placed.withColumn("__file", F.pmod(spread, F.lit(files_per_shard)))
-    count = placed.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    dealt.repartition(int(count), "shard", "__file").drop("__file").write.partitionBy("shard").parquet(path)
+    if files_per_shard is None:
+        dealt = placed.hint("rebalance", F.col("shard"))
+    else:
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in placed.columns]) if spread is None else spread
+        count = placed.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        dealt = placed.withColumn("__file", F.pmod(spread, F.lit(files_per_shard))).repartition(int(count), "shard", "__file").drop("__file")
+    dealt.write.partitionBy("shard").parquet(path)
 
 
 def place_documents(spark: SparkSession, data_dir: str) -> DataFrame:

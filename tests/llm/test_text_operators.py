@@ -187,6 +187,20 @@ def test_main_text_of_pages(spark):
     assert got == {i: (t, len(t)) for i, t in want.items()}
 
 
+def test_large_shards_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    placed = shards.place(rows, "doc_id", shards=2, slots=101)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    try:
+        shards.write_shards(placed, f"{tmp_path}/shards")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    back = spark.read.parquet(f"{tmp_path}/shards")
+    assert back.select("doc_id", "text").exceptAll(rows).isEmpty() and back.count() == 40_000
+    files = [r["n"] for r in back.select("shard", F.input_file_name().alias("file")).distinct().groupBy("shard").agg(F.count("file").alias("n")).collect()]
+    assert len(files) == 2 and min(files) > 1
+
+
 def test_whole_documents_are_put_on_shards(spark, tmp_path, corpus):
     frame(spark, corpus).write.parquet(f"{tmp_path}/documents.parquet")
     placed = shards.place_documents(spark, str(tmp_path))
