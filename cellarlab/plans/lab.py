@@ -9,6 +9,7 @@ from ..functions.analytes import ANALYTES, canonical_analyte, is_finite, unit_fa
 from ..functions.hashing import hash_fold
 from ..functions.timeparts import hours_between, month_start, week_start
 from ..operators.dedupe import once_per_key
+from ..operators.sizes import broadcast_if_small
 from ..session import use_utc
 from ..sources.tables import SCHEMAS, Tables
 from ..sources.versioned import read_latest, write_next
@@ -264,7 +265,7 @@ def control_sample_chart(spark: SparkSession, base: str, baseline_start: str = "
     """Weekly QC means per analyte against three-sigma limits from a baseline period."""
     use_utc(spark)
     t = Tables(spark, base)
-    qc = qc_samples(_registry(t))
+    qc = broadcast_if_small(qc_samples(_registry(t)))  # a tenth of all readings can be of one control sample
     r = _curated(t).join(qc, "sample_id", "left_semi")
     in_base = (F.col("measured_at") >= F.lit(baseline_start).cast("timestamp")) & (
         F.col("measured_at") < F.lit(baseline_end).cast("timestamp"))

@@ -17,6 +17,7 @@ from ..operators.linear import linear_expr, merge, moments_by, ols
 from ..operators.medians import values_at_ranks
 from ..operators.ranking import top_k
 from ..operators.sessions import sessionize
+from ..operators.sizes import broadcast_if_small
 from ..session import use_utc
 from ..sources.tables import Tables
 from .examples import Lab
@@ -199,7 +200,7 @@ def prediction_drift_daily(spark: SparkSession, base: str, reference_days: int =
     v = served_values(Tables(spark, base).served_predictions.where(F.col("traffic_role") == "primary"))
     keys = ["model_name", "model_version"]
     first = v.groupBy(*keys).agg(F.min("served_at").alias("_first"))
-    vj = v.join(first, keys)
+    vj = v.join(broadcast_if_small(first), keys)  # one version can have most of the traffic
     in_ref = F.col("served_at") < F.col("_first") + F.expr(f"INTERVAL {reference_days} DAYS")
     ref = vj.where(in_ref).groupBy(*keys).agg(F.avg("prediction").alias("_rm"), F.stddev_samp("prediction").alias("_rs"))
     daily = v.groupBy(*keys, F.to_date("served_at").alias("day")).agg(
@@ -217,7 +218,8 @@ def feature_drift_psi(spark: SparkSession, base: str, bins: int = 10, floor: flo
     ranks = [lambda n, j=j: F.ceil(F.lit(j) * n / F.lit(bins)) for j in range(1, bins)]
     edges = values_at_ranks(long, ["feature"], "value", ranks)
     edges = edges.select("feature", F.array(*[F.col(f"_r{i}") for i in range(bins - 1)]).alias("edges"),
-                         F.col("_n").alias("_n"))  # eleven rows, one for each feature
+                         F.col("_n").alias("_n"))
+    edges = spark.createDataFrame(edges.collect(), edges.schema)  # a row for each feature, found once for both uses below
 
     def bin_of(x):
         return F.size(F.filter(F.col("edges"), lambda e: e < x))
