@@ -213,19 +213,21 @@ def prediction_drift_daily(spark: SparkSession, base: str, reference_days: int =
 def feature_drift_psi(spark: SparkSession, base: str, bins: int = 10, floor: float = 0.0001) -> DataFrame:
     """Weekly population stability index of each served feature against training deciles."""
     lab = Lab(spark, base)
-    ref = lab.examples.where(F.col("fold") != 0)
+    ref = lab.examples.where(F.col("fold") != 0).persist()  # read for the edges, then for the bins between them
     long = ref.unpivot(["sample_id"], ANALYTES, "feature", "value")
     ranks = [lambda n, j=j: F.ceil(F.lit(j) * n / F.lit(bins)) for j in range(1, bins)]
     edges = values_at_ranks(long, ["feature"], "value", ranks)
     edges = edges.select("feature", F.array(*[F.col(f"_r{i}") for i in range(bins - 1)]).alias("edges"),
                          F.col("_n").alias("_n"))
-    edges = spark.createDataFrame(edges.collect(), edges.schema)  # a row for each feature, found once for both uses below
+    edges = spark.createDataFrame(edges.collect(), edges.schema)  # a row for each feature
 
     def bin_of(x):
         return F.size(F.filter(F.col("edges"), lambda e: e < x))
 
     ref_b = long.join(F.broadcast(edges), "feature").groupBy("feature", bin_of(F.col("value")).alias("bin")).agg(
         (F.count("*") / F.first("_n")).alias("r"))
+    ref_b = spark.createDataFrame(ref_b.collect(), ref_b.schema)  # a row for each feature and bin
+    ref.unpersist()
     served = request_instances(distinct_requests(lab.tables.score_requests), ("received_at",)).where("valid")
     s_long = served.select(week_start(F.col("received_at")).alias("week_start"), *ANALYTES).unpivot(
         ["week_start"], ANALYTES, "feature", "value")
