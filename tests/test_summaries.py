@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from cellarlab.plans import examples, lab, panel, runs, serving
+from cellarlab.functions.analytes import ANALYTES
+from cellarlab.plans import evaluation, examples, lab, panel, runs, serving
 from cellarlab.sources.tables import Tables
 
 
@@ -110,3 +111,54 @@ def test_weekly_outcomes(spark, odd_dir):
         failed = [r["status"] in ("FAILED", "KILLED") for r in rows]
         expected[key] = [len(rows), sum(failed), np.mean(failed), float(np.median(minutes)) if minutes else None]
     same(runs.weekly_run_outcomes(spark, odd_dir).collect(), ["experiment_id", "week_start"], ["n_runs", "n_failed", "share_failed", "median_minutes"], expected)
+
+
+@pytest.fixture(scope="module")
+def holdout(spark, odd_dir, wines):
+    """Error of the least-squares model, and of the training mean, for each wine held out."""
+    def terms(rows):
+        return np.array([[1.0, *[w[a] for a in ANALYTES], w["color"] == "red"] for w in rows], dtype=float)
+
+    train, test = [w for w in wines if w["fold"] != 0], [w for w in wines if w["fold"] == 0]
+    quality = np.array([w["quality"] for w in train])
+    weights = np.linalg.lstsq(terms(train), quality, rcond=None)[0]
+    return [(w, p - w["quality"], quality.mean() - w["quality"]) for w, p in zip(test, terms(test) @ weights, strict=True)]
+
+
+def test_holdout_errors_by_color(spark, odd_dir, holdout):
+    slices = grouped(((color,), errors) for w, *errors in holdout for color in (w["color"], "all"))
+    expected = {key: [len(e), *np.abs(e).mean(axis=0)] for key, e in slices.items()}
+    rows = evaluation.holdout_mae_by_color(spark, odd_dir).collect()
+    assert {r["color"] for r in rows} == {c for c, in expected} and len(rows) == len(expected) > 0
+    for r in rows:
+        assert [r["n"], r["mae"], r["baseline_mae"]] == pytest.approx(expected[r["color"],], abs=2e-6)
+
+
+def test_residuals_by_vintage(spark, odd_dir, registry, holdout):
+    vintages = grouped(((w["color"], registry[w["sample_id"]]["vintage"]), error) for w, error, _ in holdout)
+    same(evaluation.residuals_by_vintage(spark, odd_dir).collect(), ["color", "vintage"], ["n", "mean_residual", "share_large"],
+         {key: [len(e), np.mean(e), np.mean(np.abs(e) > 1)] for key, e in vintages.items()})
+
+
+def test_wineries(spark, odd_dir, registry, wines):
+    wineries = {r["winery_id"]: r for r in Tables(spark, odd_dir).wineries.collect()}
+    qualities = grouped(((registry[w["sample_id"]]["winery_id"],), w["quality"]) for w in wines)
+    same(examples.winery_quality_summary(spark, odd_dir).collect(), ["winery_id"], ["winery_name", "country", "n_samples", "mean_quality", "share_good"],
+         {(i,): [wineries[i]["winery_name"], wineries[i]["country"], len(q), np.mean(q), np.mean(np.array(q) >= 7)] for (i,), q in qualities.items() if i in wineries})
+
+
+def test_replicates(spark, odd_dir):
+    values = grouped(((r["sample_id"], r["analyte"]), r["value"]) for r in lab.ingest_lab_readings(spark, odd_dir).collect())
+    expected = {key: [len(v), np.mean(v), np.ptp(v), np.ptp(v) / np.mean(v)] for key, v in values.items()
+                if len(v) > 1 and np.mean(v) > 0 and np.ptp(v) / np.mean(v) > 0.05}
+    same(lab.replicate_disagreement(spark, odd_dir).collect(), ["sample_id", "analyte"], ["n", "mean", "spread", "relative_spread"], expected)
+
+
+def test_training_curves(spark, odd_dir):
+    kept = {}
+    for r in Tables(spark, odd_dir).run_metrics.where("metric_key = 'train_loss'").collect():
+        if r["value"] is not None and np.isfinite(r["value"]):
+            at = r["run_id"], r["step"]
+            kept[at] = max(kept.get(at, (r["logged_at"], r["value"])), (r["logged_at"], r["value"]))
+    expected = {(run, step): [value, np.mean([kept[run, s][1] for s in range(step - 4, step + 1) if (run, s) in kept])] for (run, step), (_, value) in kept.items()}
+    same(runs.smoothed_training_curves(spark, odd_dir).collect(), ["run_id", "step"], ["value", "moving_avg"], expected)
