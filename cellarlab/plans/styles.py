@@ -124,34 +124,68 @@ def pca_wine_features(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
 NEIGHBOR_SCHEMA = "sample_id bigint, neighbor_id bigint, distance double, neighbor_quality double"
 
 
+#: Query and reference rows that a task compares at a time, and reference rows of which it first looks at the nearest only.
+TILE = (512, 2048)
+BUNCH = 32
+
+
+def _first(row: np.ndarray, col: np.ndarray, d2: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``n`` smallest distances of each ``row``; ties go to the lower ``col``."""
+    order = np.lexsort((col, d2, row))
+    row, col, d2 = row[order], col[order], d2[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < n
+    return row[kept], col[kept], d2[kept]
+
+
+def closest(q: np.ndarray, r: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of ``q``, row of ``r`` and squared distance of the ``n`` nearest rows of ``r`` for each of ``q``; ties go to the lower row.
+
+    A matrix product gives the distances of a tile up to rounding. The ``n``-th smallest of the bunches'
+    minima so far bounds that of the ``n``-th neighbor, and only rows within it get their exact distance.
+    """
+    center = r.mean(axis=0)
+    qc, rc = q - center, r - center
+    norms = (rc * rc).sum(axis=1)
+    slack = 1e-12 * ((qc * qc).sum(axis=1) + norms.max())
+    tiles = []
+    for at in range(0, len(r), TILE[1]):
+        size = min(TILE[1], len(r) - at)
+        tile = np.zeros((r.shape[1] + 1, -(-size // BUNCH) * BUNCH))
+        tile[:-1, :size], tile[-1, :size], tile[-1, size:] = -2 * rc[at:at + size].T, norms[at:at + size], np.inf
+        tiles.append((at, tile))
+    found = []
+    for s in range(0, len(q), TILE[0]):
+        part = np.column_stack([qc[s:s + TILE[0]], np.ones(len(q[s:s + TILE[0]]))])
+        best, near = np.full((len(part), n), np.inf), []
+        for at, tile in tiles:
+            far = (part @ tile).reshape(len(part), BUNCH, -1)
+            least = far.min(axis=1)
+            closer = (least < best.max(axis=1)[:, None]).any(axis=1)
+            best[closer] = np.partition(np.column_stack([best[closer], least[closer]]), n - 1, axis=1)[:, :n]
+            bound = best.max(axis=1) + slack[s:s + TILE[0]]
+            row, bunch = np.nonzero((least <= bound[:, None]) & (least < np.inf))
+            hit, place = np.nonzero((far[row, :, bunch] <= bound[row][:, None]) & (far[row, :, bunch] < np.inf))
+            row, col = row[hit], at + place * far.shape[2] + bunch[hit]
+            near.append(_first(row, col, ((q[s + row] - r[col]) ** 2).sum(axis=1), n))
+        row, col, d2 = _first(*[np.concatenate(x) for x in zip(*near, strict=True)], n)
+        found.append((s + row, col, d2))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def _block_top_n(n: int):
     def run(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or refs.empty:
             return pd.DataFrame({"sample_id": pd.Series(dtype="int64"), "neighbor_id": pd.Series(dtype="int64"),
                                  "distance": pd.Series(dtype="float64"),
                                  "neighbor_quality": pd.Series(dtype="float64")})
-        refs = refs.sort_values("ref_id", kind="stable")
-        r = refs[[f"ref_{f}" for f in ANALYTES]].to_numpy(dtype="float64")
-        rid = refs["ref_id"].to_numpy()
-        rq = refs["quality"].to_numpy(dtype="float64")
-        parts = []
-        step = max(1, 4_000_000 // max(1, len(r)))
-        for s in range(0, len(queries), step):
-            q = queries.iloc[s:s + step]
-            qa = q[ANALYTES].to_numpy(dtype="float64")
-            d2 = ((qa[:, None, :] - r[None, :, :]) ** 2).sum(axis=2)
-            m = min(n, len(r))
-            # stable sort on distance keeps the lower neighbor id (refs are sorted by id) first on ties
-            idx = np.argsort(d2, axis=1, kind="stable")[:, :m]
-            rows = np.repeat(np.arange(len(q)), m)
-            cols = idx.ravel()
-            parts.append(pd.DataFrame({"sample_id": q["sample_id"].to_numpy()[rows], "neighbor_id": rid[cols],
-                                       "distance": np.sqrt(d2[rows, cols]), "neighbor_quality": rq[cols]}))
-        return pd.concat(parts, ignore_index=True)
+        refs = refs.sort_values("ref_id", kind="stable")  # so that the lower neighbor id comes first on ties
+        rows, cols, d2 = closest(queries[ANALYTES].to_numpy(dtype="float64"), refs[[f"ref_{f}" for f in ANALYTES]].to_numpy(dtype="float64"), n)
+        return pd.DataFrame({"sample_id": queries["sample_id"].to_numpy()[rows], "neighbor_id": refs["ref_id"].to_numpy()[cols],
+                             "distance": np.sqrt(d2), "neighbor_quality": refs["quality"].to_numpy(dtype="float64")[cols]})
     return run
 
 
-def nearest_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, block_rows: int = 20_000) -> DataFrame:
+def nearest_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, block_rows: int = 100_000) -> DataFrame:
     """Exact ``n`` nearest reference rows of the same color for every query row.
 
     ``queries`` has ``sample_id``, ``color`` and the analytes; ``refs`` also has ``quality``.
@@ -231,7 +265,8 @@ def with_nearest_cells(points: DataFrame, centers: dict[str, np.ndarray], cells:
                 c = centers.get(color, np.zeros((1, len(ANALYTES))))
                 for part in np.array_split(at, math.ceil(len(at) * len(c) / 4_000_000)):
                     far = (c * c).sum(axis=1) - 2 * batch[ANALYTES].to_numpy(dtype="float64")[part] @ c.T
-                    for row, found in zip(part, np.argsort(far, axis=1, kind="stable")[:, :cells], strict=True):
+                    near = np.argpartition(far, cells - 1, axis=1)[:, :cells] if cells < len(c) else np.tile(np.arange(len(c)), (len(part), 1))
+                    for row, found in zip(part, near, strict=True):
                         nearest[row] = found
             yield batch.assign(cell=nearest)
 
@@ -239,7 +274,7 @@ def with_nearest_cells(points: DataFrame, centers: dict[str, np.ndarray], cells:
     return points.mapInPandas(assign, schema).withColumn("cell", F.explode("cell"))
 
 
-def approx_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, probes: int = 20, block_rows: int = 20_000) -> DataFrame:
+def approx_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, probes: int = 20, block_rows: int = 100_000) -> DataFrame:
     """Approximate ``n`` nearest reference rows of the same color, with exact distances.
 
     About the square root of a color's reference rows, drawn by a hash of their ids, are the centers

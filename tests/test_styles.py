@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 
 from cellarlab.functions.analytes import ANALYTES
-from cellarlab.plans.styles import approx_neighbors, kmeans_styles, nearest_neighbors, principal_components
+from cellarlab.plans.styles import _block_top_n, approx_neighbors, kmeans_styles, nearest_neighbors, principal_components
 
 
 def _points(spark, rng, n, start=0, colors=("red", "white"), quality=False):
@@ -105,3 +108,22 @@ def test_approx_neighbors_exact_distances_and_recall(spark):
         assert [(t[1], t[2]) for t in rows] == sorted((t[1], t[2]) for t in rows)
     found = {(r["sample_id"], r["neighbor_id"]) for r in got}
     assert len(found & exact) / len(exact) >= 0.9
+
+
+def test_comparing_blocks_takes_little_memory_and_keeps_ties(spark):
+    rng = np.random.default_rng(5)
+    refs = np.round(rng.normal(size=(20_000, len(ANALYTES))), 1)
+    refs[5_000:5_009] = refs[17]  # equal wines: the lower ids win
+    queries = np.vstack([rng.normal(size=(250, len(ANALYTES))), refs[17]])
+    left = pd.DataFrame(queries, columns=ANALYTES).assign(sample_id=np.arange(len(queries)))
+    right = pd.DataFrame(refs, columns=[f"ref_{f}" for f in ANALYTES]).assign(ref_id=np.arange(len(refs)), quality=5.0)
+    tracemalloc.start()
+    got = _block_top_n(5)(left, right.sample(frac=1, random_state=1))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100e6
+    for i, q in enumerate(queries):
+        d2 = ((q - refs) ** 2).sum(axis=1)
+        want = np.argsort(d2, kind="stable")[:5]
+        mine = got[got["sample_id"] == i].sort_values(["distance", "neighbor_id"])
+        assert mine["neighbor_id"].tolist() == want.tolist() and np.allclose(mine["distance"], np.sqrt(d2[want]))
