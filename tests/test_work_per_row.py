@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cellarlab.plans.lab import curated_readings, feature_table, registry_from_deliveries
 from cellarlab.plans.serving import request_instances
+from cellarlab.sources.tables import SCHEMAS
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_readings_are_classified_once_for_all_features(spark):
+    readings, samples = (spark.createDataFrame([], SCHEMAS[t]) for t in ("lab_readings", "wine_samples"))
+    spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation,org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
+    try:
+        plan = _plan(feature_table(curated_readings(readings), registry_from_deliveries(samples)))
+    finally:
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+    assert plan.count("unknown_unit") == 1
+
+
 def test_a_filter_on_valid_instances_does_not_repeat_their_checks(spark):
     requests = spark.range(3).select(F.col("id").alias("request_id"), F.lit("application/json").alias("content_type"), F.col("id").cast("string").alias("payload"))
     assert _plan(request_instances(requests).where("valid")).count(":not_finite") == 1
