@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from cellarlab.operators.medians import values_at_ranks
 from cellarlab.plans.lab import curated_readings, feature_table, registry_from_deliveries
 from cellarlab.plans.serving import request_instances
 from cellarlab.sources.tables import SCHEMAS
@@ -26,3 +28,14 @@ def test_readings_are_classified_once_for_all_features(spark):
 def test_a_filter_on_valid_instances_does_not_repeat_their_checks(spark):
     requests = spark.range(3).select(F.col("id").alias("request_id"), F.lit("application/json").alias("content_type"), F.col("id").cast("string").alias("payload"))
     assert _plan(request_instances(requests).where("valid")).count(":not_finite") == 1
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000, 4321])
+def test_values_at_ranks_of_few_groups_are_a_local_table(spark, size):
+    df = spark.range(size).select(F.when(F.col("id") % 3 > 0, F.lit("a")).alias("g"), (F.col("id") * 7919 % 1009 / 4).alias("v"))
+    got = values_at_ranks(df, ["g"], "v", [lambda n: F.lit(1), lambda n: F.ceil(n / 2), lambda n: n])
+    assert "Join" not in _plan(got) and "Aggregate" not in _plan(got)
+    want = {}
+    for i in range(size):
+        want.setdefault("a" if i % 3 else None, []).append(i * 7919 % 1009 / 4)
+    assert {r["g"]: tuple(r)[1:] for r in got.collect()} == {g: (len(v), min(v), sorted(v)[-(-len(v) // 2) - 1], max(v)) for g, v in want.items()}
