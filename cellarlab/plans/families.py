@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from .models import TERMS, boosted_trees, fit_ols, forest, with_is_red
 
 #: Fits that run side by side; each is a series of small Spark jobs.
 PARALLEL = 4
+#: Boosting passes over the rows hundreds of times, so tasks with few rows would cost more than the work in them.
+ROWS_A_TASK = 20_000
 CLOSE = 0.5
 
 
@@ -69,8 +72,10 @@ def compare_families(train: DataFrame, families: dict[str, Callable[[DataFrame],
     Every row of ``train`` is predicted once by each, trained on the other folds only. Rows that all fall into one
     fold leave nothing to train on and give no result. Only sums come to the driver.
     """
-    folded = train.withColumn("inner", hash_fold(F.col("sample_id"), k, seed)).persist()
-    folds = [r["inner"] for r in folded.select("inner").distinct().collect()]
+    kept = train.withColumn("inner", hash_fold(F.col("sample_id"), k, seed)).persist()
+    sizes = {r["inner"]: r["count"] for r in kept.groupBy("inner").count().collect()}
+    folds = list(sizes)
+    folded = kept.coalesce(max(1, math.ceil(sum(sizes.values()) / ROWS_A_TASK)))
 
     def errors(task: tuple[str, int]) -> tuple:
         name, fold = task
@@ -81,7 +86,7 @@ def compare_families(train: DataFrame, families: dict[str, Callable[[DataFrame],
     tasks = [(name, fold) for name in families for fold in folds] if len(folds) > 1 else []
     with ThreadPoolExecutor(PARALLEL) as pool:
         parts = list(pool.map(inheritable_thread_target(train.sparkSession)(errors), tasks))
-    folded.unpersist()
+    kept.unpersist()
     totals = {name: [sum(p[i] for p in parts if p[0] == name) for i in (1, 2, 3)] for name in families} if parts else {}
     ranked = sorted((error / n, name, n, close / n) for name, (n, error, close) in totals.items())
     return [(name, n, mae, close, rank, rank == 1) for rank, (mae, name, n, close) in enumerate(ranked, 1)]
