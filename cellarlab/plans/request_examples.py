@@ -6,31 +6,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.analytes import ANALYTES
+from ..functions.payload import instance_sample_id, with_parsed_body
+from ..operators.dedupe import once_per_key
 from ..sources.versioned import write_next
 from .examples import Lab
-from .serving import distinct_requests, request_instances
 
 SUMS = [f"{kind}_{a}" for a in ANALYTES for kind in ("_sum", "_count")] + ["_readings"]
 
 
+def wines_asked(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each instance that names a wine, with ``request_id``, ``instance_index``, ``sample_id`` and the ``carry`` columns.
+
+    Bodies are cut down to their wines before copies of a request are dropped, so no body is shuffled or sorted.
+    """
+    keep = ["request_id", *carry]
+    wines = F.transform("instances", lambda entries: instance_sample_id(entries["k"], entries["v"]))
+    listed = once_per_key(with_parsed_body(requests, keep).select(*keep, wines.alias("_wines")), "request_id")
+    return listed.select(*keep, F.posexplode("_wines").alias("instance_index", "sample_id")).where(F.col("sample_id").isNotNull())
+
+
 def known_values(asked: DataFrame, readings: DataFrame) -> DataFrame:
     """``asked`` with the mean of each analyte over the readings exported by ``received_at``, and their number ``n_readings``.
 
     ``asked`` has ``sample_id`` and ``received_at``; no other column may bear an analyte's name. Readings
     are summed for each sample and export first. Running totals then go over a sample's days, and over the
     moments of one day, so a sample with a large share of all readings is never in one task as a whole.
+    Both totals read all columns of the same shuffled events, which Spark therefore computes once.
     """
     exports = readings.groupBy("sample_id", F.col("exported_at").alias("_at")).agg(
         *[c for a in ANALYTES for c in (F.sum(F.when(F.col("analyte") == a, F.col("value"))).alias(f"_sum_{a}"),
                                         F.count(F.when(F.col("analyte") == a, F.col("value"))).alias(f"_count_{a}"))],
         F.count("*").alias("_readings"))
     requests = asked.select("sample_id", F.col("received_at").alias("_at"), F.struct(*asked.columns).alias("_asked"))
-    events = exports.unionByName(requests, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+    events = exports.unionByName(requests, allowMissingColumns=True).withColumn("_day", F.to_date("_at")).where(
+        F.col("sample_id").isNotNull() & F.col("_day").isNotNull()).repartition("sample_id", "_day")
 
     within = Window.partitionBy("sample_id", "_day").orderBy("_at")  # includes what was exported at the same moment
     today = events.select("sample_id", "_day", "_asked", *[F.sum(c).over(within).alias(c) for c in SUMS]).where(F.col("_asked").isNotNull())
-    before = Window.partitionBy("sample_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy("sample_id", "_day").agg(*[F.sum(c).alias(c) for c in SUMS], F.count("_asked").alias("_requests"))
+    before = Window.partitionBy("sample_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("sample_id", "_day").agg(*[F.sum(c).alias(c) for c in SUMS], F.count("_asked").alias("_requests"), F.min("_at").alias("_from"))
     past = days.select("sample_id", "_day", "_requests", *[F.sum(c).over(before).alias(f"_past{c}") for c in SUMS]).where("_requests > 0")
 
     def total(c: str):
@@ -48,7 +62,6 @@ def write_request_examples(examples: DataFrame, root: str) -> str:
 def point_in_time_examples(spark: SparkSession, base: str) -> DataFrame:
     """Every wine sent for scoring with the lab values known at that time and its quality label, if it has one by now."""
     lab = Lab(spark, base)
-    instances = request_instances(distinct_requests(lab.tables.score_requests), ("endpoint", "received_at"))
-    asked = instances.where("sample_id IS NOT NULL").select("request_id", "instance_index", "sample_id", "endpoint", "received_at")
+    asked = wines_asked(lab.tables.score_requests, ("endpoint", "received_at"))
     return known_values(asked, lab.curated).join(lab.labels.select("sample_id", "quality"), "sample_id", "left").select(
         "request_id", "instance_index", "sample_id", "endpoint", "received_at", *ANALYTES, "n_readings", "quality")
