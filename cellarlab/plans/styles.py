@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.analytes import ANALYTES
-from ..functions.hashing import hash_unit
+from ..functions.hashing import hash_fold, hash_unit
 from .examples import Lab, standardized, training_stats
+from .lab import complete_features
 
 
 def _squared_distance(center: list[float]) -> F.Column:
@@ -81,15 +82,13 @@ def kmeans_styles(points: DataFrame, k: int = 6, seed: int = 1, max_iter: int =
     return near.select("sample_id", F.col("near.c").alias("cluster"), F.sqrt("near.d").alias("distance"))
 
 
-def _standardized_examples(spark: SparkSession, base: str) -> tuple[Lab, DataFrame, dict]:
-    lab = Lab(spark, base)
-    ex = lab.examples
-    stats = training_stats(ex)
-    return lab, standardized(ex, stats, ["sample_id", "fold", "color", "quality"]), stats
+def _standardized_examples(spark: SparkSession, base: str) -> DataFrame:
+    ex = Lab(spark, base).examples
+    return standardized(ex, training_stats(ex), ["sample_id", "fold", "color", "quality"])
 
 
 def kmeans_wine_styles(spark: SparkSession, base: str, k: int = 6, seed: int = 1) -> DataFrame:
-    _, z, _ = _standardized_examples(spark, base)
+    z = _standardized_examples(spark, base)
     return kmeans_styles(z, k=k, seed=seed)
 
 
@@ -116,7 +115,7 @@ def principal_components(points: DataFrame, n: int = 3) -> list[tuple[int, str,
 
 
 def pca_wine_features(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
-    _, z, _ = _standardized_examples(spark, base)
+    z = _standardized_examples(spark, base)
     rows = principal_components(z.where(F.col("fold").isin(1, 2)), n)
     return spark.createDataFrame(rows, "component int, feature string, loading double, explained_variance_ratio double")
 
@@ -223,10 +222,22 @@ def nearest_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, block_row
             .select("sample_id", F.col("rank").cast("int"), "neighbor_id", "distance", "neighbor_quality"))
 
 
+def compared_wines(spark: SparkSession, base: str) -> tuple[Lab, DataFrame, DataFrame]:
+    """The lab, its unlabelled wines and its labelled examples, both standardized with the statistics of the training folds.
+
+    All wines are kept after their features and labels are joined, as the search reads them several times.
+    """
+    lab = Lab(spark, base)
+    wines = complete_features(lab.features).join(lab.labels.select("sample_id", "quality"), "sample_id", "left").select(
+        "sample_id", "color", *ANALYTES, "quality", hash_fold(F.col("sample_id"), 3, 42).alias("fold")).persist()
+    labelled = F.col("quality").isNotNull()
+    stats = training_stats(wines.where(labelled))
+    refs = standardized(wines.where(labelled), stats, ["sample_id", "color", "quality"])
+    return lab, standardized(wines.where(~labelled), stats, ["sample_id", "color"]), refs
+
+
 def nearest_similar_wines(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
-    lab, z, stats = _standardized_examples(spark, base)
-    refs = z.select("sample_id", "color", *ANALYTES, F.col("quality").cast("double"))
-    queries = standardized(lab.unlabelled, stats, ["sample_id", "color"])
+    _, queries, refs = compared_wines(spark, base)
     return nearest_neighbors(queries, refs, n)
 
 
@@ -250,10 +261,8 @@ def neighbors_by_region(queries: DataFrame, refs: DataFrame, places: DataFrame,
 
 def similar_wines_by_region(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """For each unlabelled wine, the most similar labelled wines of its color and region."""
-    lab, z, stats = _standardized_examples(spark, base)
-    refs = z.select("sample_id", "color", *ANALYTES, F.col("quality").cast("double"))
-    queries = standardized(lab.unlabelled, stats, ["sample_id", "color"])
-    return neighbors_by_region(queries, refs, wine_places(lab.registry, lab.tables.wineries), n)
+    lab, queries, refs = compared_wines(spark, base)
+    return neighbors_by_region(queries, refs, wine_places(lab.registry, lab.tables.wineries).persist(), n)
 
 
 def with_nearest_cells(points: DataFrame, centers: dict[str, np.ndarray], cells: int) -> DataFrame:
@@ -271,7 +280,8 @@ def with_nearest_cells(points: DataFrame, centers: dict[str, np.ndarray], cells:
             yield batch.assign(cell=nearest)
 
     schema = points.withColumn("cell", F.array(F.lit(0))).schema
-    return points.mapInPandas(assign, schema).withColumn("cell", F.explode("cell"))
+    found = points.mapInPandas(assign, schema).persist()  # read for the sizes of cells, then for the search
+    return found.withColumn("cell", F.explode("cell"))
 
 
 def approx_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, probes: int = 20, block_rows: int = 100_000) -> DataFrame:
@@ -296,7 +306,5 @@ def approx_neighbors(queries: DataFrame, refs: DataFrame, n: int = 5, probes: in
 
 
 def approx_similar_wines(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
-    lab, z, stats = _standardized_examples(spark, base)
-    refs = z.select("sample_id", "color", *ANALYTES, F.col("quality").cast("double"))
-    queries = standardized(lab.unlabelled, stats, ["sample_id", "color"])
+    _, queries, refs = compared_wines(spark, base)
     return approx_neighbors(queries, refs, n)

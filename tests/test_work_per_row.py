@@ -9,6 +9,7 @@ from cellarlab.operators.medians import values_at_ranks
 from cellarlab.plans.lab import curated_readings, feature_table, registry_from_deliveries
 from cellarlab.plans.request_examples import point_in_time_examples
 from cellarlab.plans.serving import feature_drift_psi, request_instances
+from cellarlab.plans.styles import approx_similar_wines
 from cellarlab.sources.tables import SCHEMAS
 
 
@@ -39,6 +40,10 @@ def test_copies_of_requests_are_dropped_without_their_bodies(spark, odd_dir):
     assert "first(payload" not in _plan(point_in_time_examples(spark, odd_dir))
 
 
+def test_similar_wines_are_searched_in_kept_tables(spark, odd_dir):
+    assert "] parquet" not in _plan(approx_similar_wines(spark, odd_dir))  # else the readings are ingested once for each use
+
+
 @pytest.mark.parametrize("size", [1, 7, 1000, 4321])
 def test_values_at_ranks_of_few_groups_are_a_local_table(spark, size):
     df = spark.range(size).select(F.when(F.col("id") % 3 > 0, F.lit("a")).alias("g"), (F.col("id") * 7919 % 1009 / 4).alias("v"))
