@@ -31,7 +31,7 @@ def known_values(asked: DataFrame, readings: DataFrame) -> DataFrame:
     ``asked`` has ``sample_id`` and ``received_at``; no other column may bear an analyte's name. Readings
     are summed for each sample and export first. Running totals then go over a sample's days, and over the
     moments of one day, so a sample with a large share of all readings is never in one task as a whole.
-    Both totals read all columns of the same shuffled events, which Spark therefore computes once.
+    Both totals read all columns of the events, so that Spark can parse the requests once for both.
     """
     exports = readings.groupBy("sample_id", F.col("exported_at").alias("_at")).agg(
         *[c for a in ANALYTES for c in (F.sum(F.when(F.col("analyte") == a, F.col("value"))).alias(f"_sum_{a}"),
