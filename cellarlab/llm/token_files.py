@@ -22,6 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,14 +37,39 @@ FILE_BLOCKS = 400
 #: Bytes of text in a sorted partition.
 PARTITION_BYTES = 256_000_000
 #: Characters of texts that are encoded side by side.
-PORTION = 1_000_000
+PORTION = 4_000_000
 #: Stands for a missing document id in the files.
 NO_ID = -2**63
 KNOWN_CHUNKS = 800_000
+#: Characters of the longest chunk that is remembered; longer ones, as in texts without spaces, hardly recur.
+KNOWN_LENGTH = 50
 #: Ids in a word, by selector; each takes 60 // count bits.
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 15])
-#: A space between other white space and more of it or the end: splitting there would part one run.
-INSIDE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
+WHITE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
+#: Where splitting would part a run of white space: at a space or line feed between other white space and more of it
+#: or the end, and between the line feed before a text and white space at its start.
+INSIDE_RUN = rf"{WHITE}[ \n](?:{WHITE}|\z)|\A\n{WHITE}"
+#: Latin and Cyrillic letters or digits, behind a line feed or not: the pre-tokenizer leaves them in one piece.
+PLAIN_WORD = re.compile(r"\n?(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]{1,40}|[0-9]{1,40})")
+#: The letter that byte-level vocabularies write for each byte: one of its own for those that don't print.
+LETTERS = np.arange(256, dtype="<u4")
+LETTERS[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
+LETTERS[10] = 10  # line feeds stay, to stand between words
+
+
+def follow(after: np.ndarray) -> np.ndarray:
+    """The places from 0 on, where ``after`` names the one that follows each, until one lies past the end."""
+    jumps = [np.append(after, len(after))]
+    for _ in range(3):
+        jumps.append(jumps[-1][jumps[-1]])  # twice as far
+    far, found, at = memoryview(jumps.pop()), [], 0
+    while at < len(after):
+        found.append(at)
+        at = far[at]
+    places = np.array(found, np.int64)
+    for jump in reversed(jumps):
+        places = np.stack([places, jump[places]], axis=1).ravel()
+    return places[places < len(after)]
 
 
 def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +81,7 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if count in COUNTS:
             selector[widest < 1 << (60 // count)] = np.searchsorted(COUNTS, count)
     ends = np.cumsum(lengths)
-    steps = np.minimum(COUNTS[selector], np.repeat(ends, lengths) - np.arange(len(ids))).astype(np.uint8).tobytes()
-    found, at = [], 0
-    while at < len(steps):
-        found.append(at)
-        at += steps[at]
-    starts = np.array(found, np.int64)
+    starts = follow(np.minimum(COUNTS[selector] + np.arange(len(ids)), np.repeat(ends, lengths)))
     chosen = selector[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     padded = np.append(ids, np.zeros(COUNTS[-1], ids.dtype)).astype(np.uint64)
@@ -106,53 +128,85 @@ def read_blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 class ChunkEncoder:
     """Byte-level BPE by the tokenizers library that encodes each distinct chunk once.
 
-    The pre-tokenizer never joins a space to what stands before it, so a text may be cut before any
-    space, unless that is inside a run of white space; such texts go through the library whole, and
-    so do those that hold one of its special tokens.
+    The pre-tokenizer never joins a space or a line feed to what stands before it, nor a line feed to what
+    follows, so a text may be cut before any of them, unless that is inside a run of white space; such texts go
+    through the library whole, and so do those that hold one of its special tokens.
+
+    Chunks are written without their space, but with their line feed.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.words = Tokenizer.from_file(path)  # for plain words, which need no pattern to be told apart
+        self.words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes: each is one letter of a token's name
         self.sizes[list(vocabulary.values())] = [len(x) for x in vocabulary]
-        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([INSIDE_RUN, *special])
+        self.line = self._encode(["\n"])[0]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, chunks: set[str]) -> None:
+        # one at a time, as what the library returns takes far more memory than the ids
+        return [np.array(self.tokenizer.encode_batch_fast([x], add_special_tokens=False)[0].ids, "<u4").tobytes() for x in texts]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of plain words, which go through the library in one text, in the letters that stand for their bytes."""
+        text = np.frombuffer("\n".join([x[1:] if x[0] == "\n" else " " + x for x in words]).encode(), np.uint8)
+        letters = LETTERS[text].tobytes().decode("utf-32-le")
+        ids = np.array(self.words.encode_batch_fast([letters], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.append(np.flatnonzero(text == 10), len(text)) - np.arange(len(words))  # in bytes of words alone
+        cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
+        raw = ids.tobytes()
+        return [self.line + raw[i:j] if x[0] == "\n" else raw[i:j] for x, i, j in zip(words, [0, *cuts[:-1]], cuts, strict=True)]
+
+    def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks. Punctuation behind a word is a token of its own, so words are encoded without it."""
-        ends = {x: core for x in chunks if (core := x.rstrip(string.punctuation)) != x and core[-1:].isalnum()}
-        words = chunks.difference(ends) | set(ends.values()).difference(self.known)
-        whole = [x for x in words if x and x == x.strip()]  # those that white space can't join to their neighbours go in one text
-        for at in range(0, len(whole), 5000):
-            part = whole[at:at + 5000]
-            text = " " + " ".join(part)
-            raw = self._encode([text])[0]
-            spaces = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)  # one before each chunk
-            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[np.frombuffer(raw, "<u4")]), spaces, "right")).tolist()
-            self.known.update(zip(part, [raw[i:j] for i, j in zip(cuts, [*cuts[1:], len(raw)], strict=True)], strict=True))
-        rest = list(words.difference(whole))
-        self.known.update(zip(rest, self._encode([" " + x for x in rest]), strict=True))
-        marks = list({x[len(core):] for x, core in ends.items()})
+        cores = [x.rstrip(string.punctuation) for x in chunks]
+        plain = [PLAIN_WORD.fullmatch(x) is not None for x in cores]
+        words = list(set(itertools.compress(cores, plain)).difference(self.known))
+        for at in range(0, len(words), 5000):
+            part = words[at:at + 5000]
+            self.known.update(zip(part, self._encode_words(part), strict=True))
+        ended = [(x, core) for x, core, p in zip(chunks, cores, plain, strict=True) if p and x != core]
+        marks = list({x[len(core):] for x, core in ended})
         encoded = dict(zip(marks, self._encode(marks), strict=True))
-        self.known.update((x, self.known[core] + encoded[x[len(core):]]) for x, core in ends.items())
+        self.known.update((x, self.known[core] + encoded[x[len(core):]]) for x, core in ended)
+        rest = [x for x, p in zip(chunks, plain, strict=True) if not p]
+        self.known.update(zip(rest, self._encode([x if x[:1] == "\n" else " " + x for x in rest]), strict=True))
+
+    def _encode_cut(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts that may be cut. Each is read with a line feed before it, whose ids are left out again."""
+        cut = pc.split_pattern(pa.array(["\n" + x.replace("\n", " \n") for x in texts], pa.large_string()), " ")
+        coded = cut.flatten().dictionary_encode()
+        chunks, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        found = list(map(self.known.get, chunks))
+        new = [x for x, ids in zip(chunks, found, strict=True) if ids is None]
+        if len(self.known) + len(new) > KNOWN_CHUNKS:  # keep what is in use
+            self.known = {x: ids for x, ids in zip(chunks, found, strict=True) if ids is not None}
+        self._learn(new)
+        found = [self.known[x] if ids is None else ids for x, ids in zip(chunks, found, strict=True)]
+        for x in new:
+            if len(x) > KNOWN_LENGTH:
+                del self.known[x]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        lengths = sizes[which]
+        ends = np.append(0, np.cumsum(lengths))
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], lengths)
+        places += np.arange(len(places))
+        raw = np.frombuffer(b"".join(found), "<u4")[places].tobytes()
+        bounds = (4 * ends[cut.offsets.to_numpy()]).tolist()
+        return [raw[i + len(self.line):j] for i, j in itertools.pairwise(bounds)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [None if INSIDE_RUN.search(x) or any(s in x for s in self.special) else x.split(" ") for x in texts]
-        wanted = set(itertools.chain.from_iterable(x[1:] for x in cut if x))
-        new = wanted.difference(self.known)
-        if len(self.known) + len(new) > KNOWN_CHUNKS:
-            self.known.clear()
-            new = wanted
-        self._learn(new)
-        begun = self._encode([x[0] if x else text for x, text in zip(cut, texts, strict=True)])
-        return [first + b"".join(map(self.known.__getitem__, x[1:])) if x else first for first, x in zip(begun, cut, strict=True)]
+        uncut = pc.match_substring_regex(pa.array(["\n" + x for x in texts], pa.large_string()), self.uncut).to_pylist()
+        whole = iter(self._encode([x for x, u in zip(texts, uncut, strict=True) if u]))
+        cut = iter(self._encode_cut([x for x, u in zip(texts, uncut, strict=True) if not u]))
+        return [next(whole if u else cut) for u in uncut]
 
 
 @functools.lru_cache(maxsize=1)

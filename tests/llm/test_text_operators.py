@@ -144,6 +144,27 @@ def test_token_files_of_documents_without_an_id(spark, tmp_path):
     assert [(r["doc_id"], r["start"]) for r in token_files.read_token_files(spark, f"file://{tmp_path}/files").orderBy("start").collect()] == [(None, 0), (3, 2), (2**60 + 1, 3)]
 
 
+def test_texts_cut_at_spaces_and_line_feeds_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    random = np.random.default_rng(11)  # the texts are made up, odd white space included
+    parts = ["a", "Word", "é", "ß", "ж", "日", "12", "²", "'s", "'", ".", "--", "_", " ", " ", " ", "\n", "\n", "\t", "\r", "\x1f", "\x85", "\xa0", "\u3000", "\u200b", "\x00", "😀", "<|endoftext|>", "Ġ"]
+    texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(20_000)]
+    want = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in token_files.ChunkEncoder(path).encode(texts)] == want
+
+
+def test_words_beside_line_feeds_are_encoded_once():
+    encoder = token_files.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = [f"{a}{b}ing" for a in "bcdfg" for b in "aeiou"]
+    encoder.encode([f"The {a}.\n{b} is" for a in words for b in words])
+    assert len(encoder.known) < 5 * len(words)  # not one for each pair
+    before = len(encoder.known)
+    encoder.encode(["日本語のテキスト" * 50, "x" * 3000])
+    assert len(encoder.known) == before  # long chunks aren't kept
+
+
 def test_packing_round_trip():
     random = np.random.default_rng(3)
     ids = (2.0 ** random.uniform(0, 31.9, 5000)).astype(np.int64)
