point_in_time_examples: shuffle narrow readings and carry labels along

Symptom: The query wrote 460 MB of shuffle data for 0.10 GB of input, and its disk use was projected to 4.5 times the input.
Evidence: Each reading was widened to 23 columns and shuffled by export time before it was shuffled again by day, though few readings share an export time; the finished wide rows were then shuffled once more to join the labels.
Fix: Readings keep one analyte and one value until they are beside the requests of their day, and labels travel with the totals over a sample's days.
Effect: at 1 GB of input CPU 1697 -> 1300 s, shuffle 5.02 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 55 -> 36 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 6990 -> 5664 s, shuffle 30.95 -> 19.10 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.83 GB, longest task 64 -> 61 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 1460 -> 1278 s, shuffle 4.89 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -11,9 +11,6 @@ from ..operators.dedupe import once_per_key
 from ..sources.versioned import write_next
 from .examples import Lab
 
-SUMS = [f"{kind}_{a}" for a in ANALYTES for kind in ("_sum", "_count")] + ["_readings"]
-
-
 def wines_asked(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each instance that names a wine, with ``request_id``, ``instance_index``, ``sample_id`` and the ``carry`` columns.
 
@@ -25,33 +22,41 @@ def wines_asked(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return listed.select(*keep, F.posexplode("_wines").alias("instance_index", "sample_id")).where(F.col("sample_id").isNotNull())
 
 
-def known_values(asked: DataFrame, readings: DataFrame) -> DataFrame:
+def known_values(asked: DataFrame, readings: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """``asked`` with the mean of each analyte over the readings exported by ``received_at``, and their number ``n_readings``.
 
-    ``asked`` has ``sample_id`` and ``received_at``; no other column may bear an analyte's name. Readings
-    are summed for each sample and export first. Running totals then go over a sample's days, and over the
-    moments of one day, so a sample with a large share of all readings is never in one task as a whole.
-    Both totals read all columns of the events, so that Spark can parse the requests once for both.
+    ``asked`` has ``sample_id`` and ``received_at``; no other column may bear an analyte's name. The columns of
+    ``samples``, which has a row for each ``sample_id`` at most, are added where the sample is known.
+
+    Running totals go over a sample's days, and over the moments of one day, so a sample with a large share of
+    all readings is never in one task as a whole. Readings stay narrow until they are beside the requests of
+    their day: only then each gets a total for every analyte. ``samples`` stand before the first day of each
+    sample, so that the totals over days carry them along and the wide result isn't shuffled for a join.
     """
-    exports = readings.groupBy("sample_id", F.col("exported_at").alias("_at")).agg(
-        *[c for a in ANALYTES for c in (F.sum(F.when(F.col("analyte") == a, F.col("value"))).alias(f"_sum_{a}"),
-                                        F.count(F.when(F.col("analyte") == a, F.col("value"))).alias(f"_count_{a}"))],
-        F.count("*").alias("_readings"))
+    values = readings.select("sample_id", F.col("exported_at").alias("_at"), "analyte", "value")
     requests = asked.select("sample_id", F.col("received_at").alias("_at"), F.struct(*asked.columns).alias("_asked"))
-    events = exports.unionByName(requests, allowMissingColumns=True).withColumn("_day", F.to_date("_at")).where(
+    events = values.unionByName(requests, allowMissingColumns=True).withColumn("_day", F.to_date("_at")).where(
         F.col("sample_id").isNotNull() & F.col("_day").isNotNull()).repartition("sample_id", "_day")
+    totals = {"_readings": F.count_if(F.col("_asked").isNull())}
+    for a in ANALYTES:
+        of_analyte = F.when(F.col("analyte") == a, F.col("value"))
+        totals |= {f"_sum_{a}": F.sum(of_analyte), f"_count_{a}": F.count(of_analyte)}
 
     within = Window.partitionBy("sample_id", "_day").orderBy("_at")  # includes what was exported at the same moment
-    today = events.select("sample_id", "_day", "_asked", *[F.sum(c).over(within).alias(c) for c in SUMS]).where(F.col("_asked").isNotNull())
-    before = Window.partitionBy("sample_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy("sample_id", "_day").agg(*[F.sum(c).alias(c) for c in SUMS], F.count("_asked").alias("_requests"), F.min("_at").alias("_from"))
-    past = days.select("sample_id", "_day", "_requests", *[F.sum(c).over(before).alias(f"_past{c}") for c in SUMS]).where("_requests > 0")
+    today = events.select("sample_id", "_day", "_asked", *[t.over(within).alias(c) for c, t in totals.items()]).where(F.col("_asked").isNotNull())
+    before = Window.partitionBy("sample_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("sample_id", "_day").agg(*[t.alias(c) for c, t in totals.items()], F.count("_asked").alias("_requests"))
+    added = [c for c in samples.columns if c != "sample_id"] if samples is not None else []
+    if added:
+        days = days.unionByName(samples, allowMissingColumns=True)  # without a day, which sorts first
+    past = days.select("sample_id", "_day", "_requests", *[F.sum(c).over(before).alias(f"_past{c}") for c in totals],
+                       *[F.first(c, ignorenulls=True).over(before).alias(c) for c in added]).where("_requests > 0")
 
     def total(c: str):
         return F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_past{c}"), F.lit(0))
 
     return today.join(past, ["sample_id", "_day"]).select(
-        "_asked.*", *[F.try_divide(total(f"_sum_{a}"), total(f"_count_{a}")).alias(a) for a in ANALYTES], total("_readings").alias("n_readings"))
+        "_asked.*", *[F.try_divide(total(f"_sum_{a}"), total(f"_count_{a}")).alias(a) for a in ANALYTES], total("_readings").alias("n_readings"), *added)
 
 
 def write_request_examples(examples: DataFrame, root: str) -> str:
@@ -63,5 +68,5 @@ def point_in_time_examples(spark: SparkSession, base: str) -> DataFrame:
     """Every wine sent for scoring with the lab values known at that time and its quality label, if it has one by now."""
     lab = Lab(spark, base)
     asked = wines_asked(lab.tables.score_requests, ("endpoint", "received_at"))
-    return known_values(asked, lab.curated).join(lab.labels.select("sample_id", "quality"), "sample_id", "left").select(
+    return known_values(asked, lab.curated, lab.labels.select("sample_id", "quality")).select(
         "request_id", "instance_index", "sample_id", "endpoint", "received_at", *ANALYTES, "n_readings", "quality")
