challenger_promotion_test: parse only requests that both versions answered

Symptom: CPU time and shuffle grew with all scoring requests, though the test uses only those that a primary and a shadow version answered.
Evidence: Parsing and checking every request body took 95 of 106 CPU seconds at 0.07 GB of input; responses were read, shuffled and joined once for each role. From 0.01 to 0.07 GB, ten times the rows, shuffle grew from 12.0 to 131.0 MB.
Fix: Requests are matched with the paired responses before their bodies are parsed, and both roles' first responses come from one pass over the responses.
Effect: at 1 GB of input CPU 999 -> 396 s, shuffle 1.35 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.64 GB, longest task 57 -> 11 s, peak JVM execution memory of a task 210 -> 212 MB; at 6 GB of input CPU 4151 -> 852 s, shuffle 8.11 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.82 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 994 -> 403 s, shuffle 1.34 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.64 GB, longest task 61 -> 13 s, peak JVM execution memory of a task 210 -> 212 MB.

@@ -107,7 +107,10 @@ def challenger_promotion_test(spark: SparkSession, base: str) -> DataFrame:
     pairs = paired_predictions(lab.tables.served_predictions.where(F.col("model_name").isin(REGRESSION_MODELS)))
     known = F.col("primary_version").isNotNull() & F.col("shadow_version").isNotNull()
     pairs = pairs.where(known & is_finite(F.col("primary")) & is_finite(F.col("shadow")))
-    wines = request_instances(distinct_requests(lab.tables.score_requests)).select("request_id", "instance_index", "sample_id")
+    # Bodies are costly to parse, so only those of requests that both versions answered are. An unparseable body has no
+    # index; -1 matches no pair either, and spares a filter on the index, which would parse all bodies before the first join.
+    requests = distinct_requests(lab.tables.score_requests).join(pairs.select("request_id"), "request_id", "left_semi")
+    wines = request_instances(requests).select("request_id", F.coalesce("instance_index", F.lit(-1)).alias("instance_index"), "sample_id")
     return promotion_test(pairs.join(wines, ["request_id", "instance_index"]).join(lab.labels.select("sample_id", "quality"), "sample_id"))
 
 

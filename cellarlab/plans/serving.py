@@ -162,11 +162,13 @@ def serving_health_hourly(spark: SparkSession, base: str, accuracy: int = 10000)
 
 def paired_predictions(served: DataFrame) -> DataFrame:
     """Predictions of the primary and the shadow version for the same instance, from the first successful response of each."""
-    first = served.where(F.col("status_code") == 200).groupBy("request_id", "traffic_role").agg(
-        F.min_by(F.struct("model_name", "model_version", "served_at", "predictions"), F.col("response_id")).alias("_r"))
-    p = first.where(F.col("traffic_role") == "primary").select("request_id", F.col("_r").alias("_p"))
-    sh = first.where(F.col("traffic_role") == "shadow").select("request_id", F.col("_r").alias("_s"))
-    pairs = p.join(sh, "request_id").select(
+    def first(role: str):
+        response = F.struct("model_name", "model_version", "served_at", "predictions")
+        return F.min_by(response, F.when(F.col("traffic_role") == role, F.col("response_id")))
+
+    answered = served.where((F.col("status_code") == 200) & F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        first("primary").alias("_p"), first("shadow").alias("_s"))
+    pairs = answered.where(F.col("_p").isNotNull() & F.col("_s").isNotNull()).select(
         "request_id", F.col("_p.served_at").alias("served_at"), F.col("_p.model_name").alias("model_name"),
         F.col("_p.model_version").alias("primary_version"), F.col("_s.model_version").alias("shadow_version"),
         F.posexplode(F.arrays_zip(F.col("_p.predictions").alias("a"), F.col("_s.predictions").alias("b"))).alias("instance_index", "_z"))

@@ -252,6 +252,17 @@ def test_challengers_are_judged_by_wine(spark, odd_dir):
         assert got[key][5] == (None if error is None else gain.mean() > 2 * error)
 
 
+def test_pairs_take_the_first_successful_response_of_each_version(spark):
+    rows = [(9, 1, 2, "primary", 200, [5.0, 6.0]), (3, 1, 1, "primary", 200, [4.0, None, 7.0]), (1, 1, 1, "primary", 500, None),
+            (5, 1, 3, "shadow", 200, [4.5, 5.5]), (6, 2, 1, "primary", 200, [5.0]), (7, 3, 3, "shadow", 200, [5.0]),
+            (10, None, 1, "primary", 200, [5.0]), (11, None, 3, "shadow", 200, [5.0]), (12, 4, 1, None, 200, [5.0]), (13, 4, 3, "shadow", 200, [5.0]),
+            (14, 5, None, "primary", 200, [5.0]), (15, 5, 3, "shadow", 200, [6.0]), (16, 6, 1, "primary", 200, None), (17, 6, 3, "shadow", 200, [6.0])]
+    served = spark.createDataFrame(rows, "response_id long, request_id long, model_version int, traffic_role string, status_code int, predictions array<double>")
+    pairs = serving.paired_predictions(served.withColumns({"model_name": F.lit("wine-quality"), "served_at": F.lit(None).cast("timestamp")}))
+    columns = ["request_id", "instance_index", "primary_version", "shadow_version", "primary", "shadow"]
+    assert {tuple(r) for r in pairs.select(*columns).collect()} == {(1, 0, 1, 3, 4.0, 4.5), (5, 0, None, 3, 5.0, 6.0)}
+
+
 # ---------------------------------------------------------------- watching streams
 
 def in_files(table, folder, order, parts):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarlab.operators.medians import values_at_ranks
 from cellarlab.plans.lab import curated_readings, feature_table, registry_from_deliveries
+from cellarlab.plans.request_checks import challenger_promotion_test
 from cellarlab.plans.request_examples import point_in_time_examples
 from cellarlab.plans.serving import feature_drift_psi, request_instances
 from cellarlab.plans.styles import approx_similar_wines
@@ -40,6 +41,15 @@ def test_copies_of_requests_are_dropped_without_their_bodies(spark, odd_dir):
     assert "first(payload" not in _plan(point_in_time_examples(spark, odd_dir))
 
 
+def test_only_requests_answered_by_both_versions_are_parsed(spark, odd_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        parsed, joined = _plan(challenger_promotion_test(spark, odd_dir)).split("Join LeftSemi")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "text/csv" in parsed and "text/csv" not in joined
+
+
 def test_similar_wines_are_searched_in_kept_tables(spark, odd_dir):
     assert "] parquet" not in _plan(approx_similar_wines(spark, odd_dir))  # else the readings are ingested once for each use
 
